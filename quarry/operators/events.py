@@ -50,8 +50,8 @@ def parse_click_events(
 
 
 def click_events(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The well-formed events of JSON lines."""
-    return parse_click_events(lines, value, keep).events
+    """The well-formed events of JSON lines (``keep`` columns and the 12 fields)."""
+    return decode_lines(lines.select(*keep, value), value).where(~F.col("malformed")).select(*keep, *EVENT_COLUMNS)
 
 
 def filter_by_app(events: DataFrame, app_key: str) -> DataFrame:
