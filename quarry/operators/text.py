@@ -62,10 +62,11 @@ def word_count_cleaned(
     When an ``Observation`` is given it receives ``input_words``, the job-wide
     token total, in the same pass that counts the words.
     """
-    words = tokenize(clean_lines(lines.select(column), patterns, case_sensitive, column), column)
+    per_line = lines.select(tokens(clean_line(F.col(column), patterns, case_sensitive)).alias("_tokens"))
     if observation is not None:
-        words = words.observe(observation, F.count(F.lit(1)).alias("input_words"))
-    return count_words(words)
+        total = F.coalesce(F.sum(F.size("_tokens")), F.lit(0)).cast("bigint").alias("input_words")
+        per_line = per_line.observe(observation, total)
+    return count_words(per_line.select(F.explode("_tokens").alias("word")))
 
 
 def count_input_words(

@@ -46,7 +46,7 @@ def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.click_events(read_table(spark, folder, LINES))
+    return ops.click_events(read_table(spark, folder, LINES, spread=True))
 
 
 def click_app_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def click_app_counts(spark: SparkSession, folder: str) -> DataFrame:
     Lands the decoded log (events and quarantine) first, then counts from it.
     """
     landed = fresh_dir(spark, "click_app_counts")
-    land_click_log(read_table(spark, folder, LINES), landed)
+    land_click_log(read_table(spark, folder, LINES, spread=True), landed)
     return ops.click_app_counts(landed_events(spark, landed), [IOS_APP_KEY, ANDROID_APP_KEY])
 
 
@@ -130,4 +130,4 @@ def param_key_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_line_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.malformed_line_counts_by_file(read_table(spark, folder, LINES))
+    return ops.malformed_line_counts_by_file(read_table(spark, folder, LINES, spread=True))

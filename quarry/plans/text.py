@@ -44,14 +44,14 @@ def _read_counts(spark: SparkSession, path: str) -> DataFrame:
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word frequencies of all lines, produced as sorted text and read back."""
     out = fresh_dir(spark, "word_count")
-    word_count_job(read_table(spark, folder, LINES), out)
+    word_count_job(read_table(spark, folder, LINES, spread=True), out)
     return _read_counts(spark, out)
 
 
 def _cleaned(spark: SparkSession, folder: str, case_sensitive: bool, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
     patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
-    total = word_count_cleaned_job(read_table(spark, folder, LINES), patterns, case_sensitive, f"{work}/words")
+    total = word_count_cleaned_job(read_table(spark, folder, LINES, spread=True), patterns, case_sensitive, f"{work}/words")
     spark.createDataFrame([(total,)], "input_words bigint").write.parquet(f"{work}/counters")
     return _read_counts(spark, f"{work}/words")
 
@@ -69,35 +69,35 @@ def word_count_folded(spark: SparkSession, folder: str) -> DataFrame:
 def count_input_words(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens after skip-pattern cleaning (case kept), the cleaned count's total."""
     patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
-    return ops.count_input_words(read_table(spark, folder, LINES), patterns, case_sensitive=True)
+    return ops.count_input_words(read_table(spark, folder, LINES, spread=True), patterns, case_sensitive=True)
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line lower-cased and stripped of skip-pattern matches."""
     patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
-    lines = read_table(spark, folder, LINES).select("line_id", "value")
+    lines = read_table(spark, folder, LINES, spread=True).select("line_id", "value")
     return ops.clean_lines(lines, patterns, case_sensitive=False)
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token with its line and 1-based position."""
-    return ops.tokenize_with_position(read_table(spark, folder, LINES))
+    return ops.tokenize_with_position(read_table(spark, folder, LINES, spread=True))
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.word_count_by_file(read_table(spark, folder, LINES))
+    return ops.word_count_by_file(read_table(spark, folder, LINES, spread=True))
 
 
 def distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.distinct_word_count(read_table(spark, folder, LINES))
+    return ops.distinct_word_count(read_table(spark, folder, LINES, spread=True))
 
 
 def line_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.line_counts_by_file(read_table(spark, folder, LINES))
+    return ops.line_counts_by_file(read_table(spark, folder, LINES, spread=True))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.approx_distinct_words(read_table(spark, folder, LINES))
+    return ops.approx_distinct_words(read_table(spark, folder, LINES, spread=True))
 
 
 WORD_COUNT_SQL = r"""

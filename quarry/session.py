@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +39,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read table ``name`` of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` of a folder of Parquet tables.
+
+    With ``spread``, a table that arrives in fewer partitions than the cluster
+    has cores is dealt out round-robin first (see ``spread_rows``).
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal a small input over all cores before CPU-heavy per-row work.
+
+    A small table stored as one file with one row group is read by a single
+    task, which would then run all regex deletion or JSON decoding alone. When
+    the scan yields fewer partitions than ``min_partitions`` (default: the
+    cluster's default parallelism) the rows are repartitioned round-robin.
+    Large inputs already have many more partitions and pass unchanged, so the
+    extra exchange only ever moves small data.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
