@@ -63,6 +63,11 @@ def parse_click_events(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder)
 
 
+def click_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that are not one envelope object: ``line_id, file_name, value``."""
+    return ops.parse_click_events(read_table(spark, folder, LINES, spread=True)).quarantine
+
+
 def click_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
     return ops.counts_by(_events(spark, folder), "ak")
 

@@ -39,6 +39,17 @@ def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.read_offset_ranges(spark, f"{work}/ranges")
 
 
+def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read by each non-idle micro-batch of the audit stream."""
+    work = fresh_dir(spark, "stream_batch_counts")
+    finish(
+        audit.start_stream_audit(
+            _messages(spark, folder), f"{work}/ranges", f"{work}/counts", f"{work}/checkpoint", AVAILABLE_NOW
+        )
+    )
+    return audit.read_batch_counts(spark, f"{work}/counts")
+
+
 def stream_land_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message landed unchanged in a restartable table."""
     work = fresh_dir(spark, "stream_land_messages")
@@ -75,6 +86,17 @@ def stream_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_click_ingest(spark, f"{work}/events")
 
 
+def stream_click_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the click ingest rejected: null values and values that are not an envelope."""
+    work = fresh_dir(spark, "stream_click_rejects")
+    finish(
+        ingest.start_click_ingest(
+            _messages(spark, folder), f"{work}/events", f"{work}/rejects", f"{work}/checkpoint", AVAILABLE_NOW
+        )
+    )
+    return ingest.read_click_rejects(spark, f"{work}/rejects")
+
+
 def stream_counts_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of click events per app version, as of the end of the stream."""
     work = fresh_dir(spark, "stream_counts_by_version")
