@@ -35,6 +35,17 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def emit_where(df: DataFrame, condition, columns: Sequence) -> DataFrame:
+    """Rows of ``columns`` where ``condition`` holds, emitted through a generator.
+
+    A plain filter on fields of a decoded struct lets the optimizer copy the
+    JSON parse into the filter condition (and push it below a repartition),
+    so each line would be parsed two or three times. Emitting the kept rows
+    from a generator over the already decoded struct parses each line once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def parse_click_events(
     lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",), quarantine_keep: Sequence[str] = ("line_id", "file_name")
 ) -> Decoded:
@@ -43,15 +54,18 @@ def parse_click_events(
     The quarantine holds ``quarantine_keep`` and the raw ``value`` of each
     line that is not one envelope object; events plus quarantine equal the input.
     """
-    decoded = decode_lines(lines, value)
-    events = decoded.where(~F.col("malformed")).select(*keep, *EVENT_COLUMNS)
-    quarantine = decoded.where(F.col("malformed")).select(*quarantine_keep, value)
+    events = click_events(lines, value, keep)
+    cols = list(dict.fromkeys([*quarantine_keep, value]))
+    decoded = lines.select(*cols, ev.decode_envelope(F.col(value)).alias("_env"))
+    quarantine = emit_where(decoded, ev.is_malformed(F.col("_env")), [F.col(c) for c in cols])
     return Decoded(events, quarantine)
 
 
 def click_events(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The well-formed events of JSON lines (``keep`` columns and the 12 fields)."""
-    return decode_lines(lines.select(*keep, value), value).where(~F.col("malformed")).select(*keep, *EVENT_COLUMNS)
+    """The well-formed events of JSON lines (``keep`` columns and the 12 fields), one parse per line."""
+    decoded = lines.select(*keep, ev.decode_envelope(F.col(value)).alias("_env"))
+    env = F.col("_env")
+    return emit_where(decoded, ~ev.is_malformed(env), [*[F.col(k) for k in keep], *ev.envelope_columns(env)])
 
 
 def filter_by_app(events: DataFrame, app_key: str) -> DataFrame:

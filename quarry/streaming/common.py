@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarry.functions import events as ev
-from pyspark.sql import functions as F
+from quarry.operators.events import emit_where
 
 
 def with_trigger(writer: DataStreamWriter, trigger: Mapping | None) -> DataStreamWriter:
@@ -25,8 +26,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_events(messages: DataFrame) -> DataFrame:
-    """Well-formed events of a message stream, with the message columns kept."""
-    return decode_messages(messages).where(~F.col("malformed")).drop("malformed")
+    """Well-formed events of a message stream, with the message columns kept (one parse per value)."""
+    decoded = messages.select(*messages.columns, ev.decode_envelope(F.col("value")).alias("_env"))
+    env = F.col("_env")
+    return emit_where(
+        decoded, ~ev.is_malformed(env), [*[F.col(c) for c in messages.columns], *ev.envelope_columns(env)]
+    )
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:
