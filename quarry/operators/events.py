@@ -61,11 +61,24 @@ def parse_click_events(
     return Decoded(events, quarantine)
 
 
-def click_events(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The well-formed events of JSON lines (``keep`` columns and the 12 fields), one parse per line."""
+def click_events(
+    lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",), on_error: str = "drop"
+) -> DataFrame:
+    """The events of JSON lines (``keep`` columns and the 12 fields), one parse per line.
+
+    ``on_error="drop"`` leaves malformed lines out (``parse_click_events``
+    also returns them as a quarantine); ``"fail"`` fails the job on the first
+    malformed line, naming its first ``keep`` column.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     decoded = lines.select(*keep, ev.decode_envelope(F.col(value)).alias("_env"))
     env = F.col("_env")
-    return emit_where(decoded, ~ev.is_malformed(env), [*[F.col(k) for k in keep], *ev.envelope_columns(env)])
+    keep_row = ~ev.is_malformed(env)
+    if on_error == "fail":
+        where = F.concat(F.lit(f"malformed click line, {keep[0]} "), F.col(keep[0]).cast("string")) if keep else F.lit("")
+        keep_row = F.when(keep_row, F.lit(True)).otherwise(F.raise_error(where))
+    return emit_where(decoded, keep_row, [*[F.col(k) for k in keep], *ev.envelope_columns(env)])
 
 
 def filter_by_app(events: DataFrame, app_key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import events as ev
+from quarry.operators.events import key_by
 from quarry.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from quarry.streaming.common import decode_messages, message_events, with_trigger
 
@@ -65,6 +66,15 @@ def start_dedup_ingest(
 
 
 INGEST_COLUMNS = ["key", *ev.ENVELOPE_FIELDS, "topic", "partition", "offset"]
+
+
+def events_by_version(messages: DataFrame) -> DataFrame:
+    """``key, event``: each decoded click event keyed by its app version (stateless).
+
+    Works on a streaming or a static DataFrame of messages; null and malformed
+    values are left out, events without a version get a null key.
+    """
+    return key_by(message_events(messages).drop("key"), "av")
 REJECT_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 

@@ -133,3 +133,23 @@ def test_decoding_plan_is_native_with_explicit_schema(spark, sf001):
     plan = plan_text(plans.click_counts_by_app(spark, sf001))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "from_json" in plan
+
+
+def test_fail_mode_raises_on_malformed_lines(lines, spark):
+    with pytest.raises(Exception, match="malformed click line, line_id"):
+        ops.click_events(lines, on_error="fail").collect()
+    good = lines.where(F.col("line_id") < len(GOOD))
+    assert ops.click_events(good, on_error="fail").count() == len(GOOD)
+
+
+def test_events_keyed_by_version(spark, lines):
+    from quarry.streaming.ingest import events_by_version
+
+    msgs = lines.select(
+        F.lit("k").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("line_id").alias("offset"), F.current_timestamp().alias("timestamp"),
+    )
+    keyed = events_by_version(msgs).collect()
+    assert len(keyed) == len(GOOD)
+    assert {r.key for r in keyed} == {None, "1.0"}
+    assert all(r.event.av == r.key for r in keyed)
