@@ -66,7 +66,12 @@ def word_count_cleaned(
     if observation is not None:
         total = F.coalesce(F.sum(F.size("_tokens")), F.lit(0)).cast("bigint").alias("input_words")
         per_line = per_line.observe(observation, total)
-    return count_words(per_line.select(F.explode("_tokens").alias("word")))
+    # A plain explode of a column makes the optimizer infer a "has tokens"
+    # filter and push it, with the whole cleaning expression, below an earlier
+    # repartition, so every line would be cleaned twice. explode_outer infers
+    # nothing; its null rows (lines without tokens) are dropped afterwards.
+    words = per_line.select(F.explode_outer("_tokens").alias("word")).where(F.col("word").isNotNull())
+    return count_words(words)
 
 
 def count_input_words(
