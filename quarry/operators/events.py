@@ -115,15 +115,6 @@ def key_by(events: DataFrame, field: str) -> DataFrame:
     return events.select(F.col(field).alias("key"), F.struct(*events.columns).alias("event"))
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def count_groups(df: DataFrame, key: str) -> DataFrame:
-    """Number of distinct non-null values of ``key``."""
-    return df.agg(F.count_distinct(key).alias("n_groups"))
-
-
 def click_app_counts(events: DataFrame, app_keys: Sequence[str]) -> DataFrame:
     """One row: qualifying events and distinct app keys among them, in one aggregate."""
     return filter_by_apps(events, app_keys).agg(

@@ -34,12 +34,6 @@ def clean_lines(
     return lines.withColumn(column, clean_line(F.col(column), patterns, case_sensitive))
 
 
-def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, total: str = "total") -> DataFrame:
-    """Sum of ``value`` per key, as BIGINT."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(total))
-
-
 def count_words(tokens_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``word, n`` (optionally per ``by`` columns): occurrences of each token."""
     return tokens_df.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import text as ops
 from quarry.session import fresh_dir, read_table
-from quarry.sinks.text import read_text_kv, write_text_kv
+from quarry.sinks.text import read_text_kv, sink_text_kv
 from quarry.sources.files import patterns_from_table
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ PATTERNS = "skip_patterns"
 
 def word_count_job(lines: DataFrame, output: str) -> None:
     """Count words and write ``word<TAB>n`` lines sorted by word to a new folder."""
-    write_text_kv(ops.word_count(lines), "word", "n", output)
+    sink_text_kv(ops.word_count(lines), "word", "n", output)
 
 
 def word_count_cleaned_job(lines: DataFrame, patterns: list[str], case_sensitive: bool, output: str) -> int:
@@ -31,7 +31,7 @@ def word_count_cleaned_job(lines: DataFrame, patterns: list[str], case_sensitive
     """
     observed = Observation("word_count_cleaned")
     counts = ops.word_count_cleaned(lines, patterns, case_sensitive, observation=observed)
-    write_text_kv(counts, "word", "n", output)
+    sink_text_kv(counts, "word", "n", output)
     input_words = int(observed.get.get("input_words", 0))
     log.info("input_words=%d", input_words)
     return input_words

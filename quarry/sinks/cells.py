@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quarry.operators.cells import CELL_KEY
 
 
-def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def sink_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cells that are range-split and sorted by (row_key, family, qualifier).
 
     Part files follow key order, each file holding one contiguous key range,

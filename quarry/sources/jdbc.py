@@ -64,7 +64,7 @@ def split_balance(df: DataFrame, key: str, lower: int, upper: int, num_partition
     )
 
 
-def read_jdbc_partitioned(
+def scan_jdbc_partitioned(
     spark: SparkSession,
     url: str,
     table: str,
@@ -88,12 +88,12 @@ def read_jdbc_partitioned(
     )
 
 
-def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+def scan_jdbc_query(spark: SparkSession, url: str, query: str, properties: Mapping[str, str] | None = None) -> DataFrame:
     """The result of a query the database runs (projection, filter, limit)."""
     return spark.read.format("jdbc").options(**dict(properties or {})).option("url", url).option("query", query).load()
 
 
-def write_jdbc_overwrite(
+def sink_jdbc_overwrite(
     df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, truncate: bool = False
 ) -> None:
     """Replace ``table`` (drop and create, or truncate when asked); not atomic."""
@@ -108,7 +108,7 @@ def write_jdbc_overwrite(
     )
 
 
-def write_jdbc_append(
+def sink_jdbc_append(
     df: DataFrame,
     url: str,
     table: str,
@@ -129,7 +129,7 @@ def write_jdbc_append(
     )
 
 
-def copy_table(
+def jdbc_table_copy(
     spark: SparkSession,
     url: str,
     source: str,
@@ -148,5 +148,5 @@ def copy_table(
     """
     if (target_url or url) == url and source.strip().lower() == target.strip().lower():
         raise ValueError(f"refusing to copy table {source!r} onto itself")
-    df = read_jdbc_partitioned(spark, url, source, column, lower, upper, num_partitions, properties)
-    write_jdbc_overwrite(df, target_url or url, target, properties)
+    df = scan_jdbc_partitioned(spark, url, source, column, lower, upper, num_partitions, properties)
+    sink_jdbc_overwrite(df, target_url or url, target, properties)

@@ -34,7 +34,7 @@ def test_split_of_puts_every_row_in_exactly_one_split(spark):
 
 def test_copy_onto_itself_is_refused(spark):
     with pytest.raises(ValueError, match="onto itself"):
-        jdbc.copy_table(spark, "jdbc:example://db", "t", " T ", "id", 1, 10, 2)
+        jdbc.jdbc_table_copy(spark, "jdbc:example://db", "t", " T ", "id", 1, 10, 2)
 
 
 def test_equality_filter_is_exact_and_pushed_down(spark, sf001):
@@ -63,3 +63,14 @@ def test_table_queries_match_reference_sql(spark, sf001, name):
 
 def test_limit_query_takes_min_of_n_and_rows(spark, sf001):
     assert plans.limit_rows(spark, sf001).count() == min(10_000, spark.read.parquet(f"{sf001}/source_rows.parquet").count())
+
+
+def test_generic_aggregates(spark):
+    from quarry.operators.relational import count_groups, count_rows, max_by_key, sort_by_key, sum_by_key
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 5), (None, 2)], "k string, v int")
+    assert {r.k: r.total for r in sum_by_key(df, "k", "v").collect()} == {"a": 2, "b": 5, None: 2}
+    assert {r.k: r.max_value for r in max_by_key(df, "k", "v").collect()} == {"a": 1, "b": 5, None: 2}
+    assert count_rows(df).collect()[0].n_rows == 4
+    assert count_groups(df, "k").collect()[0].n_groups == 2
+    assert [r.k for r in sort_by_key(df.where("k is not null"), "k").collect()] == ["a", "a", "b"]

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarry.functions import text as tf
 from quarry.operators import text as ops
 from quarry.plans import text as plans
-from quarry.sinks.text import read_text_kv, write_text_kv
+from quarry.sinks.text import read_text_kv, sink_text_kv
 from quarry.sources.files import patterns_from_table
 from tests.helpers import plan_text, rows, sql_rows
 
@@ -76,20 +76,20 @@ def test_cleaned_count_reports_input_words_in_the_same_pass(spark):
 def test_text_sink_sorted_by_code_point_and_refuses_existing_folder(spark, scratch):
     df = spark.createDataFrame([("b", 1), ("B", 2), ("é", 3), ("a\x0bz", 4), ("　", 5)], "word string, n long")
     out = os.path.join(scratch, "out")
-    write_text_kv(df, "word", "n", out)
+    sink_text_kv(df, "word", "n", out)
     lines = [r.value for r in spark.read.option("lineSep", "\n").text(out).collect()]
     assert lines == sorted(lines, key=lambda s: s.encode("utf-8"))
     assert lines[0] == "B\t2"
     back = {r.word: r.n for r in read_text_kv(spark, out, "word", "n", T.LongType()).collect()}
     assert back == {"b": 1, "B": 2, "é": 3, "a\x0bz": 4, "　": 5}
     with pytest.raises(Exception):
-        write_text_kv(df, "word", "n", out)
+        sink_text_kv(df, "word", "n", out)
 
 
 def test_text_sink_output_is_sorted_across_part_files(spark, scratch):
     df = spark.range(5000).select(F.concat(F.lit("w"), (F.col("id") * 7919 % 5000).cast("string")).alias("word"), F.lit(1).alias("n"))
     out = os.path.join(scratch, "sorted")
-    write_text_kv(df.repartition(7), "word", "n", out)
+    sink_text_kv(df.repartition(7), "word", "n", out)
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     words = []
     for part in parts:
