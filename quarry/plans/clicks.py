@@ -114,6 +114,21 @@ def events_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return ops.group_records(keyed, ["line_id", "op", "ts"]).withColumnRenamed("key", "udid")
 
 
+# Most events of one device kept in one row by the chunked variant.
+MAX_EVENTS_PER_ROW = 100_000
+
+
+def events_by_device_chunked(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of each device gathered in rows of at most about 100,000 events.
+
+    Devices with more events are split into several chunks, so a hot device
+    neither overloads one task nor exceeds the limits of a single row.
+    """
+    keyed = ops.key_by(_events(spark, folder), "udid").select("key", "event.line_id", "event.op", "event.ts")
+    grouped = ops.group_records_chunked(keyed, ["line_id", "op", "ts"], max_per_row=MAX_EVENTS_PER_ROW)
+    return grouped.withColumnRenamed("key", "udid")
+
+
 def extract_param(spark: SparkSession, folder: str) -> DataFrame:
     return ops.extract_param(_events(spark, folder), DEFAULT_PARAM)
 

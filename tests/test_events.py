@@ -153,3 +153,21 @@ def test_events_keyed_by_version(spark, lines):
     assert len(keyed) == len(GOOD)
     assert {r.key for r in keyed} == {None, "1.0"}
     assert all(r.event.av == r.key for r in keyed)
+
+
+def test_chunked_groups_bound_rows_and_keep_every_event(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/click_log.parquet")
+    keyed = ops.key_by(ops.click_events(lines), "udid").select("key", "event.line_id", "event.op", "event.ts")
+    whole = {r.key: sorted(e.line_id for e in r.events) for r in ops.group_records(keyed, ["line_id", "op", "ts"]).collect()}
+    limit = 40
+    chunks = ops.group_records_chunked(keyed, ["line_id", "op", "ts"], max_per_row=limit).collect()
+    merged = {}
+    for r in chunks:
+        assert r.n_events == len(r.events)
+        merged.setdefault(r.key, []).extend(e.line_id for e in r.events)
+    assert {k: sorted(v) for k, v in merged.items()} == whole
+    hot = max(whole, key=lambda k: len(whole[k]))
+    hot_chunks = [r for r in chunks if r.key == hot]
+    assert len(whole[hot]) > limit and len(hot_chunks) >= len(whole[hot]) // limit
+    assert max(r.n_events for r in hot_chunks) < 2 * limit
+    assert all(r.chunk == 0 for r in chunks if len(whole[r.key]) <= limit)
