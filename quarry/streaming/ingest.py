@@ -91,7 +91,10 @@ def start_click_ingest(
     Null and malformed values go to the rejects table. Each batch is decoded
     once, kept while both tables are written, and written with dynamic
     partition overwrite under a ``batch_id`` partition, so a replayed batch
-    replaces exactly its own files. Null keys land in their own partition.
+    replaces exactly its own files. The folders are named by a copy of the
+    key (``key_partition``) while the key itself is stored in the rows:
+    folder names cannot tell an empty key from a null one, the rows can.
+    Null keys land in their own partition.
     """
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
@@ -100,10 +103,10 @@ def start_click_ingest(
         try:
             events = decoded.where(~F.col("malformed")).withColumn("key", F.col("av"))
             (
-                events.select(*INGEST_COLUMNS, "batch_id")
+                events.select(*INGEST_COLUMNS, F.col("key").alias("key_partition"), "batch_id")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("key", "batch_id")
+                .partitionBy("key_partition", "batch_id")
                 .parquet(path)
             )
             (
@@ -125,12 +128,13 @@ def start_click_ingest(
 
 _EVENT_FIELDS = [T.StructField(n, ev.PARAM_TYPE if n == "param" else T.StringType()) for n in ev.ENVELOPE_FIELDS]
 INGEST_SCHEMA = T.StructType(
-    [f for f in _EVENT_FIELDS]
+    [T.StructField("key", T.StringType())]
+    + [f for f in _EVENT_FIELDS]
     + [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()),
+        T.StructField("key_partition", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -138,7 +142,7 @@ REJECT_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields] + [T.StructField
 
 
 def read_click_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """The landed events; ``key`` reads back as text (``1.0`` stays ``1.0``)."""
+    """The landed events; ``key`` reads back as text (``1.0`` stays ``1.0``, ``""`` stays ``""``)."""
     return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
 
 

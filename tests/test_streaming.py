@@ -117,7 +117,7 @@ def test_click_ingest_partitions_by_version_and_keeps_every_row(spark, scratch,
     assert landed.where(~F.col("key").eqNullSafe(F.col("av"))).count() == 0
     keys = {r.key for r in landed.select("key").distinct().collect()}
     assert None in keys and all(k is None or isinstance(k, str) for k in keys)
-    assert any(name.startswith("key=__HIVE_DEFAULT_PARTITION__") for name in os.listdir(events))
+    assert any(name.startswith("key_partition=__HIVE_DEFAULT_PARTITION__") for name in os.listdir(events))
     values = spark.read.parquet(f"{scratch}/src")
     malformed = event_ops.decode_lines(values.select("value")).where("malformed").count()
     assert bad.count() == malformed > values.where("value is null").count() > 0
@@ -159,3 +159,21 @@ def test_stream_bad_payloads_and_progress_records(spark, scratch, message_chunks
     report = delay_report(read_progress_json(spark, f"{scratch}/progress")).collect()
     assert sorted(r.batch_id for r in report) == [0, 1, 2, 3]
     assert all(r.total_ms >= r.processing_ms >= 0 and r.query_id == str(query.id) for r in report)
+
+
+def test_click_ingest_keeps_empty_and_null_versions_apart(spark, scratch):
+    import datetime as dt
+
+    # Messages made up for the test: versions '', '1.0', absent, and a malformed value.
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    values = ['{"ak":"a","av":""}', '{"ak":"a","av":"1.0"}', '{"ak":"a"}', "{bad", None]
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame(
+        [("k", v, "t", 0, i, ts) for i, v in enumerate(values)],
+        "key string, value string, topic string, partition int, offset long, timestamp timestamp",
+    ).coalesce(1).write.parquet(src)
+    events, rejects = os.path.join(scratch, "events"), os.path.join(scratch, "rejects")
+    finish(ingest.start_click_ingest(file_message_stream(spark, src), events, rejects, f"{scratch}/cp", AVAILABLE_NOW))
+    got = {r.offset: r.key for r in ingest.read_click_ingest(spark, events).collect()}
+    assert got == {0: "", 1: "1.0", 2: None}
+    assert sorted(r.offset for r in ingest.read_click_rejects(spark, rejects).collect()) == [3, 4]
