@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.progress import delay_report, read_progress_json
 from quarry.session import fresh_dir
 from quarry.sources.messages import file_message_stream
 from quarry.streaming import AVAILABLE_NOW
@@ -86,6 +87,28 @@ def stream_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_click_ingest(spark, f"{work}/events")
 
 
+def stream_click_ingest_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and processing delay of each micro-batch of the click ingest, from its own progress log.
+
+    Runs the ingest with a progress recorder, stores every trigger's progress
+    record as JSON, and reports the delays of its non-idle triggers. Timings
+    vary from run to run; the batches reported do not.
+    """
+    work = fresh_dir(spark, "stream_click_ingest_delays")
+    recorder = ProgressRecorder()
+    spark.streams.addListener(recorder)
+    try:
+        query = finish(
+            ingest.start_click_ingest(
+                _messages(spark, folder), f"{work}/events", f"{work}/rejects", f"{work}/checkpoint", AVAILABLE_NOW
+            )
+        )
+    finally:
+        spark.streams.removeListener(recorder)
+    save_progress(spark, recorder.take(query), f"{work}/progress")
+    return delay_report(read_progress_json(spark, f"{work}/progress"))
+
+
 def stream_click_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the click ingest rejected: null values and values that are not an envelope."""
     work = fresh_dir(spark, "stream_click_rejects")

@@ -31,6 +31,7 @@ def kafka_message_stream(
     topics: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to comma-separated ``topics``; key and value decoded as UTF-8 text.
@@ -39,7 +40,9 @@ def kafka_message_stream(
     resumes where the checkpoint ends, so no offsets are committed to Kafka.
     ``max_offsets_per_trigger`` caps the records of one micro-batch over all
     partitions (a per-second, per-partition rate times batch seconds times
-    partitions). Needs the Kafka connector package on the classpath.
+    partitions). ``min_partitions`` splits large topic partitions into more
+    Spark tasks, so a hot partition does not leave one task doing a batch
+    alone. Needs the Kafka connector package on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -49,6 +52,8 @@ def kafka_message_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(
