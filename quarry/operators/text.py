@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_line, token_count, tokens
@@ -49,17 +49,12 @@ def word_count_cleaned(
     patterns: Sequence[str],
     case_sensitive: bool = True,
     column: str = "value",
-    observation: Observation | None = None,
 ) -> DataFrame:
     """Word frequencies after case folding and skip-pattern deletion.
 
-    When an ``Observation`` is given it receives ``input_words``, the job-wide
-    token total, in the same pass that counts the words.
+    The sum of ``n`` is the job-wide token total (``input_words``).
     """
     per_line = lines.select(tokens(clean_line(F.col(column), patterns, case_sensitive)).alias("_tokens"))
-    if observation is not None:
-        total = F.coalesce(F.sum(F.size("_tokens")), F.lit(0)).cast("bigint").alias("input_words")
-        per_line = per_line.observe(observation, total)
     # A plain explode of a column makes the optimizer infer a "has tokens"
     # filter and push it, with the whole cleaning expression, below an earlier
     # repartition, so every line would be cleaned twice. explode_outer infers

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import text as ops
+from quarry.operators.relational import sort_by_key
 from quarry.session import fresh_dir, read_table
 from quarry.sinks.text import read_text_kv, sink_text_kv
 from quarry.sources.files import patterns_from_table
@@ -26,12 +28,15 @@ def word_count_job(lines: DataFrame, output: str) -> None:
 def word_count_cleaned_job(lines: DataFrame, patterns: list[str], case_sensitive: bool, output: str) -> int:
     """Cleaned word count written as sorted text; returns the token total ``input_words``.
 
-    The total is observed in the same pass that counts the words, the way a
-    job-wide counter would be.
+    The total is observed while the sorted counts are written, as the sum of
+    ``n``. Observing in the final (result) stage counts every task once even
+    when lost executors make Spark re-run earlier stages, which a counter on
+    the tokens themselves would count twice.
     """
     observed = Observation("word_count_cleaned")
-    counts = ops.word_count_cleaned(lines, patterns, case_sensitive, observation=observed)
-    sink_text_kv(counts, "word", "n", output)
+    counts = sort_by_key(ops.word_count_cleaned(lines, patterns, case_sensitive), "word")
+    counts = counts.observe(observed, F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("input_words"))
+    sink_text_kv(counts, "word", "n", output, sort=False)
     input_words = int(observed.get.get("input_words", 0))
     log.info("input_words=%d", input_words)
     return input_words

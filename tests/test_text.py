@@ -2,7 +2,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,14 +62,15 @@ def test_word_count_sums_to_token_total(spark):
     assert got == {"a": 3, "b": 2, "c": 1}
 
 
-def test_cleaned_count_reports_input_words_in_the_same_pass(spark):
+def test_cleaned_count_reports_input_words_while_writing(spark, scratch):
     df = lines_df(spark, ["The cat, the hat.", "the other", "  "])
-    obs = Observation("t")
-    counts = ops.word_count_cleaned(df, ["[.,]", "the"], case_sensitive=True, observation=obs)
+    counts = ops.word_count_cleaned(df, ["[.,]", "the"], case_sensitive=True)
     got = {r.word: r.n for r in counts.collect()}
     assert got == {"The": 1, "cat": 1, "hat": 1, "or": 1}
-    assert obs.get["input_words"] == sum(got.values())
     assert ops.count_input_words(df, ["[.,]", "the"]).collect()[0].input_words == 4
+    out = os.path.join(scratch, "cleaned")
+    assert plans.word_count_cleaned_job(df, ["[.,]", "the"], True, out) == 4
+    assert [r.value for r in spark.read.text(out).collect()] == ["The\t1", "cat\t1", "hat\t1", "or\t1"]
 
 
 def test_text_sink_sorted_by_code_point_and_refuses_existing_folder(spark, scratch):
