@@ -1,10 +1,8 @@
 import random
 import re
-import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quarry.operators import events as event_ops
 from quarry.operators import text as text_ops
