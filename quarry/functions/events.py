@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +33,21 @@ DATA_KEY = "DATA"
 DATA_ITEMS_TYPE = "array<string>"
 
 
-def decode_envelope(value: Column) -> Column:
-    """Struct of the envelope plus a corrupt-record field; null for blank input."""
-    return F.from_json(value, _PARSE_SCHEMA, JSON_OPTIONS)
+def parse_schema(fields: Sequence[str] = ENVELOPE_FIELDS) -> T.StructType:
+    """Decoding schema for the wanted envelope fields.
+
+    ``param`` is always decoded: it is the one field whose JSON type (an
+    object, or null) decides whether a line is a valid envelope. The text
+    fields accept any JSON value, so leaving them out never changes which
+    lines are malformed, and the parser does less work.
+    """
+    wanted = set(fields) | {"param", CORRUPT_FIELD}
+    return T.StructType([f for f in _PARSE_SCHEMA.fields if f.name in wanted])
+
+
+def decode_envelope(value: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> Column:
+    """Struct of the (wanted) envelope fields plus a corrupt-record field; null for blank input."""
+    return F.from_json(value, parse_schema(fields), JSON_OPTIONS)
 
 
 def is_malformed(decoded: Column) -> Column:
@@ -45,8 +59,8 @@ def is_malformed(decoded: Column) -> Column:
     return decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
 
 
-def envelope_columns(decoded: Column) -> list[Column]:
-    return [decoded[n].alias(n) for n in ENVELOPE_FIELDS]
+def envelope_columns(decoded: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> list[Column]:
+    return [decoded[n].alias(n) for n in fields]
 
 
 def param_value(param: Column, name: str) -> Column:

@@ -56,29 +56,34 @@ def parse_click_events(
     """
     events = click_events(lines, value, keep)
     cols = list(dict.fromkeys([*quarantine_keep, value]))
-    decoded = lines.select(*cols, ev.decode_envelope(F.col(value)).alias("_env"))
+    decoded = lines.select(*cols, ev.decode_envelope(F.col(value), fields=()).alias("_env"))
     quarantine = emit_where(decoded, ev.is_malformed(F.col("_env")), [F.col(c) for c in cols])
     return Decoded(events, quarantine)
 
 
 def click_events(
-    lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",), on_error: str = "drop"
+    lines: DataFrame,
+    value: str = "value",
+    keep: Sequence[str] = ("line_id",),
+    on_error: str = "drop",
+    fields: Sequence[str] = EVENT_COLUMNS,
 ) -> DataFrame:
-    """The events of JSON lines (``keep`` columns and the 12 fields), one parse per line.
+    """The events of JSON lines (``keep`` columns and the wanted envelope ``fields``), one parse per line.
 
     ``on_error="drop"`` leaves malformed lines out (``parse_click_events``
     also returns them as a quarantine); ``"fail"`` fails the job on the first
-    malformed line, naming its first ``keep`` column.
+    malformed line, naming its first ``keep`` column. Asking for fewer
+    ``fields`` decodes less and never changes which lines are malformed.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    decoded = lines.select(*keep, ev.decode_envelope(F.col(value)).alias("_env"))
+    decoded = lines.select(*keep, ev.decode_envelope(F.col(value), fields).alias("_env"))
     env = F.col("_env")
     keep_row = ~ev.is_malformed(env)
     if on_error == "fail":
         where = F.concat(F.lit(f"malformed click line, {keep[0]} "), F.col(keep[0]).cast("string")) if keep else F.lit("")
         keep_row = F.when(keep_row, F.lit(True)).otherwise(F.raise_error(where))
-    return emit_where(decoded, keep_row, [*[F.col(k) for k in keep], *ev.envelope_columns(env)])
+    return emit_where(decoded, keep_row, [*[F.col(k) for k in keep], *ev.envelope_columns(env, fields)])
 
 
 def filter_by_app(events: DataFrame, app_key: str) -> DataFrame:
@@ -234,7 +239,7 @@ def param_key_frequencies(events: DataFrame) -> DataFrame:
 
 def malformed_line_counts_by_file(lines: DataFrame, value: str = "value") -> DataFrame:
     """Per file: lines and malformed lines."""
-    flagged = lines.select("file_name", ev.decode_envelope(F.col(value)).alias("_env")).select(
+    flagged = lines.select("file_name", ev.decode_envelope(F.col(value), fields=()).alias("_env")).select(
         "file_name", ev.is_malformed(F.col("_env")).alias("malformed")
     )
     return flagged.groupBy("file_name").agg(

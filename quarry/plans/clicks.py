@@ -45,8 +45,9 @@ def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("malformed")).select("line_id", "file_name", "value")
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.click_events(read_table(spark, folder, LINES, spread=True))
+def _events(spark: SparkSession, folder: str, fields=ops.EVENT_COLUMNS, keep=("line_id",)) -> DataFrame:
+    """Events of the log, decoding only the envelope fields a query uses."""
+    return ops.click_events(read_table(spark, folder, LINES, spread=True), keep=keep, fields=fields)
 
 
 def click_app_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,48 +70,52 @@ def click_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.counts_by(_events(spark, folder), "ak")
+    return ops.counts_by(_events(spark, folder, ["ak"], keep=()), "ak")
 
 
 def click_counts_by_version(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.counts_by(_events(spark, folder), "av", [("udid", "n_devices")])
+    return ops.counts_by(_events(spark, folder, ["av", "udid"], keep=()), "av", [("udid", "n_devices")])
 
 
 def click_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.counts_by(_events(spark, folder), "op", [("udid", "n_devices")])
+    return ops.counts_by(_events(spark, folder, ["op", "udid"], keep=()), "op", [("udid", "n_devices")])
 
 
 def events_per_device(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.counts_by(_events(spark, folder), "udid", [("ak", "n_apps"), ("sid", "n_sessions")])
+    events = _events(spark, folder, ["udid", "ak", "sid"], keep=())
+    return ops.counts_by(events, "udid", [("ak", "n_apps"), ("sid", "n_sessions")])
 
 
 def distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.distinct_devices_by_app(_events(spark, folder))
+    return ops.distinct_devices_by_app(_events(spark, folder, ["ak", "udid"], keep=()))
 
 
 def approx_distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.approx_distinct_devices_by_app(_events(spark, folder))
+    return ops.approx_distinct_devices_by_app(_events(spark, folder, ["ak", "udid"], keep=()))
 
 
 def bad_payload_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.bad_payload_counts_by_app(_events(spark, folder))
+    return ops.bad_payload_counts_by_app(_events(spark, folder, ["ak", "param"], keep=()))
 
 
 def data_item_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.data_item_counts_by_op(_events(spark, folder))
+    return ops.data_item_counts_by_op(_events(spark, folder, ["op", "param"], keep=()))
 
 
 def filter_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.filter_by_app(_events(spark, folder), IOS_APP_KEY).select("line_id", "ak", "udid", "op", "ts", "av")
+    events = _events(spark, folder, ["ak", "udid", "op", "ts", "av"])
+    return ops.filter_by_app(events, IOS_APP_KEY).select("line_id", "ak", "udid", "op", "ts", "av")
 
 
 def union_app_events(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder).select("line_id", "ak", "udid", "op", "ts")
+    events = _events(spark, folder, ["ak", "udid", "op", "ts"])
     return ops.union_app_events(events, IOS_APP_KEY, ANDROID_APP_KEY)
 
 
 def events_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = ops.key_by(_events(spark, folder), "udid").select("key", "event.line_id", "event.op", "event.ts")
+    keyed = ops.key_by(_events(spark, folder, ["udid", "op", "ts"]), "udid").select(
+        "key", "event.line_id", "event.op", "event.ts"
+    )
     return ops.group_records(keyed, ["line_id", "op", "ts"]).withColumnRenamed("key", "udid")
 
 
@@ -124,29 +129,31 @@ def events_by_device_chunked(spark: SparkSession, folder: str) -> DataFrame:
     Devices with more events are split into several chunks, so a hot device
     neither overloads one task nor exceeds the limits of a single row.
     """
-    keyed = ops.key_by(_events(spark, folder), "udid").select("key", "event.line_id", "event.op", "event.ts")
+    keyed = ops.key_by(_events(spark, folder, ["udid", "op", "ts"]), "udid").select(
+        "key", "event.line_id", "event.op", "event.ts"
+    )
     grouped = ops.group_records_chunked(keyed, ["line_id", "op", "ts"], max_per_row=MAX_EVENTS_PER_ROW)
     return grouped.withColumnRenamed("key", "udid")
 
 
 def extract_param(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.extract_param(_events(spark, folder), DEFAULT_PARAM)
+    return ops.extract_param(_events(spark, folder, ["param"]), DEFAULT_PARAM)
 
 
 def extract_data_items(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.extract_data_items(_events(spark, folder))
+    return ops.extract_data_items(_events(spark, folder, ["param"]))
 
 
 def bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.bad_payloads(_events(spark, folder))
+    return ops.bad_payloads(_events(spark, folder, ["ak", "udid", "op", "ts", "param", "uid", "sid", "ip"]))
 
 
 def with_ab_label(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.with_ab_label(_events(spark, folder))
+    return ops.with_ab_label(_events(spark, folder, ["ak", "udid"]))
 
 
 def param_key_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.param_key_frequencies(_events(spark, folder))
+    return ops.param_key_frequencies(_events(spark, folder, ["param"], keep=()))
 
 
 def malformed_line_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:

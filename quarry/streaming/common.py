@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_events(messages: DataFrame) -> DataFrame:
-    """Well-formed events of a message stream, with the message columns kept (one parse per value)."""
-    decoded = messages.select(*messages.columns, ev.decode_envelope(F.col("value")).alias("_env"))
+def message_events(messages: DataFrame, fields: Sequence[str] = ev.ENVELOPE_FIELDS) -> DataFrame:
+    """Well-formed events of a message stream, with the message columns kept (one parse per value).
+
+    Only the wanted envelope ``fields`` are decoded; which values are
+    malformed does not depend on them.
+    """
+    decoded = messages.select(*messages.columns, ev.decode_envelope(F.col("value"), fields).alias("_env"))
     env = F.col("_env")
     return emit_where(
-        decoded, ~ev.is_malformed(env), [*[F.col(c) for c in messages.columns], *ev.envelope_columns(env)]
+        decoded, ~ev.is_malformed(env), [*[F.col(c) for c in messages.columns], *ev.envelope_columns(env, fields)]
     )
 
 

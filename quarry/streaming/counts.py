@@ -45,7 +45,7 @@ def start_counts_by_version(
     messages: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None, query_name: str | None = None
 ) -> StreamingQuery:
     """Running count of events per app version (null version is one key)."""
-    counts = message_events(messages).groupBy("av").agg(F.count(F.lit(1)).alias("n_events"))
+    counts = message_events(messages, ["av"]).groupBy("av").agg(F.count(F.lit(1)).alias("n_events"))
     return _start_updates(counts, path, checkpoint, trigger, query_name)
 
 
@@ -63,7 +63,7 @@ def start_click_app_counts(
 ) -> StreamingQuery:
     """Running count of events per chosen app key."""
     counts = (
-        message_events(messages)
+        message_events(messages, ["ak"])
         .where(F.col("ak").isin(*app_keys))
         .groupBy("ak")
         .agg(F.count(F.lit(1)).alias("n_events"))

@@ -157,5 +157,6 @@ def start_bad_payloads(
     messages: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None, query_name: str | None = None
 ) -> StreamingQuery:
     """Rejects table of events whose DATA payload is present but not an array (stateless)."""
-    bad = message_events(messages).where(ev.is_bad_payload(F.col("param"))).select(*BAD_PAYLOAD_COLUMNS)
+    events = message_events(messages, ["ak", "udid", "op", "ts", "param"])
+    bad = events.where(ev.is_bad_payload(F.col("param"))).select(*BAD_PAYLOAD_COLUMNS)
     return _file_sink(bad, path, checkpoint, trigger, query_name)
