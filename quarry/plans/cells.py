@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import cells as ops
 from quarry.session import fresh_dir, read_table
-from quarry.sinks.cells import sink_cells
+from quarry.sinks.cells import CELL_SCHEMA, sink_cells
 
 PUTS = "put_log"
 
@@ -21,7 +21,7 @@ def cell_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cells keyed by writer and millisecond, last write wins, as written and read back."""
     out = fresh_dir(spark, "cell_bulk_load")
     cell_bulk_load_job(read_table(spark, folder, PUTS), out)
-    return spark.read.parquet(out)
+    return spark.read.schema(CELL_SCHEMA).parquet(out)
 
 
 def rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quarry.functions.events import ENVELOPE_SCHEMA
 from quarry.operators import events as ops
 from quarry.session import fresh_dir, read_table
 
@@ -37,12 +39,27 @@ def land_click_log(lines: DataFrame, path: str) -> None:
     ).write.mode("errorifexists").partitionBy("malformed").parquet(path)
 
 
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("value", T.StringType()),
+        *ENVELOPE_SCHEMA.fields,
+        T.StructField("malformed", T.BooleanType()),
+    ]
+)
+
+
 def landed_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(~F.col("malformed")).select("line_id", *ops.EVENT_COLUMNS)
+    """Events of a landed click log (the ``malformed=false`` partition)."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return landed.where(~F.col("malformed")).select("line_id", *ops.EVENT_COLUMNS)
 
 
 def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("malformed")).select("line_id", "file_name", "value")
+    """Quarantine of a landed click log (the ``malformed=true`` partition)."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return landed.where(F.col("malformed")).select("line_id", "file_name", "value")
 
 
 def _events(spark: SparkSession, folder: str, fields=ops.EVENT_COLUMNS, keep=("line_id",)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.progress import delay_report, read_progress_json
 from quarry.session import fresh_dir
-from quarry.sources.messages import file_message_stream
+from quarry.sources.messages import MESSAGE_SCHEMA, file_message_stream
 from quarry.streaming import AVAILABLE_NOW
 from quarry.streaming import audit, counts, ingest
 from quarry.streaming.common import finish
@@ -56,14 +56,15 @@ def stream_land_messages(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream_land_messages")
     messages = _messages(spark, folder, MAX_FILES_PER_TRIGGER)
     finish(ingest.start_land_messages(messages, f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/table")
 
 
 def stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each message landed once, replays dropped."""
     work = fresh_dir(spark, "stream_dedup_ingest")
     finish(ingest.start_dedup_ingest(_messages(spark, folder), f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{work}/table").select("topic", "partition", "offset", "key", "value", "timestamp")
+    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/table")
+    return landed.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def stream_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +143,7 @@ def stream_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming rejects table of events whose DATA is not an array."""
     work = fresh_dir(spark, "stream_bad_payloads")
     finish(ingest.start_bad_payloads(_messages(spark, folder), f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
-    return spark.read.parquet(f"{work}/table").select(*ingest.BAD_PAYLOAD_COLUMNS)
+    return spark.read.schema(ingest.BAD_PAYLOAD_SCHEMA).parquet(f"{work}/table")
 
 
 STREAM_LAND_MESSAGES_SQL = 'SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages'

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from quarry.operators.cells import CELL_KEY
 
+CELL_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*CELL_KEY, "value")] + [T.StructField("version", T.LongType())]
+)
+
 
 def sink_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cells that are range-split and sorted by (row_key, family, qualifier).

@@ -151,6 +151,10 @@ def read_click_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 BAD_PAYLOAD_COLUMNS = ["topic", "partition", "offset", "ak", "udid", "op", "ts", "param"]
+BAD_PAYLOAD_SCHEMA = T.StructType(
+    [MESSAGE_SCHEMA[c] for c in ("topic", "partition", "offset")]
+    + [T.StructField(c, ev.PARAM_TYPE if c == "param" else T.StringType()) for c in ("ak", "udid", "op", "ts", "param")]
+)
 
 
 def start_bad_payloads(
