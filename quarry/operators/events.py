@@ -175,6 +175,13 @@ def counts_by(events: DataFrame, key: str, distinct: Sequence[tuple[str, str]] =
     return events.groupBy(key).agg(*aggs)
 
 
+def click_counts_by_channel(events: DataFrame) -> DataFrame:
+    """Per channel and app key: events and distinct non-null devices (null keys are groups)."""
+    return events.groupBy("ch", "ak").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_distinct("udid").alias("n_devices")
+    )
+
+
 def distinct_devices_by_app(events: DataFrame) -> DataFrame:
     return events.groupBy("ak").agg(F.count_distinct("udid").alias("n_devices"))
 

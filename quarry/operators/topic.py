@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.events import click_events
+
 MESSAGE_ID = ("topic", "partition", "offset")
 
 # Offsets are examined in buckets of this many consecutive offsets, so that
@@ -65,3 +67,30 @@ def offset_gaps(messages: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
         .select(*tp, (F.col("hi") + 1).alias("gap_from"), F.col("next_lo").alias("gap_until"))
     )
     return inner.unionByName(outer)
+
+
+# Lateness thresholds of the report, in milliseconds: a minute, an hour, a day.
+MINUTE_MS, HOUR_MS, DAY_MS = 60_000, 3_600_000, 86_400_000
+
+
+def event_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How far event time trails broker time, per topic partition.
+
+    Event time is the envelope's ``ts`` (epoch milliseconds, as text); broker
+    time is the message ``timestamp``. Null and malformed values are not
+    events. Per topic partition: ``n_events``, ``n_timed`` (events whose ts is
+    an integer), events later than a minute, an hour and a day, the greatest
+    lateness and an approximate 99th percentile. This is what a stream's
+    watermark delay has to cover.
+    """
+    events = click_events(messages, keep=("topic", "partition", "timestamp"), fields=["ts"])
+    late = F.unix_millis("timestamp") - F.col("ts").try_cast("bigint")
+    return events.withColumn("_late", late).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count("_late").alias("n_timed"),
+        F.count(F.when(F.col("_late") > MINUTE_MS, F.lit(1))).alias("n_late_minute"),
+        F.count(F.when(F.col("_late") > HOUR_MS, F.lit(1))).alias("n_late_hour"),
+        F.count(F.when(F.col("_late") > DAY_MS, F.lit(1))).alias("n_late_day"),
+        F.max("_late").alias("max_late_ms"),
+        F.percentile_approx("_late", 0.99, accuracy).cast("bigint").alias("p99_late_ms"),
+    )

@@ -98,6 +98,11 @@ def click_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
     return ops.counts_by(_events(spark, folder, ["op", "udid"], keep=()), "op", [("udid", "n_devices")])
 
 
+def click_counts_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct devices per acquisition channel and app key."""
+    return ops.click_counts_by_channel(_events(spark, folder, ["ch", "ak", "udid"], keep=()))
+
+
 def events_per_device(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder, ["udid", "ak", "sid"], keep=())
     return ops.counts_by(events, "udid", [("ak", "n_apps"), ("sid", "n_sessions")])

@@ -18,6 +18,11 @@ def stream_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.offset_gaps(read_table(spark, folder, MESSAGES))
 
 
+def stream_event_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, how late event times arrive relative to broker time."""
+    return ops.event_lateness(read_table(spark, folder, MESSAGES, spread=True))
+
+
 PARTITION_LOAD_SQL = r"""
 WITH per_key AS (
   SELECT topic, partition, key, count(*) AS rows FROM topic_messages GROUP BY topic, partition, key

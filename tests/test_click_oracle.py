@@ -1,6 +1,5 @@
 """Click-event jobs checked against a brute-force Python decoder over the whole click log."""
 
-import json
 import os
 from collections import Counter, defaultdict
 
@@ -9,87 +8,7 @@ import pytest
 from quarry.operators import events as ops
 from quarry.plans import clicks as plans
 
-FIELDS = ("ak", "udid", "op", "ts", "uid", "sid", "ip", "av", "dm", "ch", "ifa")
-
-
-def quote_bare_names(text):
-    """Put quotes around unquoted object keys (identifier characters only)."""
-    out, i, n, in_str, expect_key = [], 0, len(text), False, False
-    while i < n:
-        c = text[i]
-        if in_str:
-            out.append(c)
-            if c == "\\":
-                out.append(text[i + 1] if i + 1 < n else "")
-                i += 2
-                continue
-            if c == '"':
-                in_str = False
-            i += 1
-            continue
-        if c == '"':
-            in_str, expect_key = True, False
-        elif c in "{,":
-            expect_key = True
-        elif expect_key and (c.isalpha() or c in "_$"):
-            j = i
-            while j < n and (text[j].isalnum() or text[j] in "_$"):
-                j += 1
-            k = j
-            while k < n and text[k] in " \t\r\n":
-                k += 1
-            if k < n and text[k] == ":":
-                out.append('"' + text[i:j] + '"')
-                i, expect_key = j, False
-                continue
-            expect_key = False
-        elif not c.isspace():
-            expect_key = False
-        out.append(c)
-        i += 1
-    return "".join(out)
-
-
-def as_text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return str(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-
-
-def decode(value):
-    """The envelope as a dict, or None when the line is malformed."""
-    if value is None or not value.strip():
-        return None
-    try:
-        obj = json.loads(quote_bare_names(value))
-    except ValueError:
-        return None
-    if not isinstance(obj, dict):
-        return None
-    param = obj.get("param")
-    if param is not None and not isinstance(param, dict):
-        return None
-    event = {f: as_text(obj.get(f)) for f in FIELDS}
-    event["param"] = None if param is None else {k: as_text(v) for k, v in param.items()}
-    return event
-
-
-def data_items(param):
-    if not param or "DATA" not in param or param["DATA"] is None:
-        return None
-    try:
-        items = json.loads(param["DATA"])
-    except ValueError:
-        return "bad"
-    if not isinstance(items, list):
-        return "bad"
-    return [as_text(x) for x in items]
+from tests.json_oracle import FIELDS, data_items, decode
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -176,3 +95,45 @@ def test_malformed_counts_by_file_match_brute_force(spark, folder, log):
     got = {r.file_name: (r.n_lines, r.n_malformed) for r in ops.malformed_line_counts_by_file(
         spark.read.parquet(f"{folder}/click_log.parquet")).collect()}
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_channel_counts_match_brute_force(spark, folder, log):
+    events, _ = log
+    want = defaultdict(lambda: [0, set()])
+    for e in events.values():
+        w = want[(e["ch"], e["ak"])]
+        w[0] += 1
+        if e["udid"] is not None:
+            w[1].add(e["udid"])
+    got = {(r.ch, r.ak): (r.n_events, r.n_devices) for r in plans.click_counts_by_channel(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_event_lateness_matches_brute_force(spark, folder):
+    import math
+
+    from quarry.plans import topic
+
+    want = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/topic_messages.parquet").collect():
+        e = decode(r.value)
+        if e is None:
+            continue
+        key = (r.topic, r.partition)
+        ts = e["ts"]
+        late = None
+        if ts is not None and ts.lstrip("-").isdigit():
+            late = int(r.timestamp.timestamp() * 1000) - int(ts)
+        want[key].append(late)
+    for r in topic.stream_event_lateness(spark, folder).collect():
+        lates = want[(r.topic, r.partition)]
+        known = sorted(x for x in lates if x is not None)
+        assert r.n_events == len(lates) and r.n_timed == len(known)
+        assert r.n_late_minute == sum(x > 60_000 for x in known)
+        assert r.n_late_hour == sum(x > 3_600_000 for x in known)
+        assert r.n_late_day == sum(x > 86_400_000 for x in known)
+        assert r.max_late_ms == max(known)
+        rank = math.ceil(0.99 * len(known))
+        ranks = [i + 1 for i, x in enumerate(known) if x == r.p99_late_ms]
+        assert ranks and min(abs(k - rank) for k in ranks) <= max(1, math.ceil(0.01 * len(known)))
+    assert {(r.topic, r.partition) for r in topic.stream_event_lateness(spark, folder).collect()} == set(want)
