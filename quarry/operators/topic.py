@@ -28,15 +28,25 @@ def partition_load(messages: DataFrame) -> DataFrame:
     a hot key or a hot partition is spread over many tasks.
     """
     tp = ["topic", "partition"]
+    keys = key_load(messages)
+    offsets = messages.select(*MESSAGE_ID).distinct().groupBy(*tp).agg(F.count(F.lit(1)).alias("n_messages"))
+    return keys.join(offsets, tp).select(*tp, "n_rows", "n_messages", "n_keys", "n_null_keys", "top_key_rows")
+
+
+def key_load(messages: DataFrame) -> DataFrame:
+    """Per topic partition: ``n_rows``, ``n_keys`` (distinct non-null), ``n_null_keys``, ``top_key_rows``.
+
+    Rows are counted per (partition, key) first, with partial counts per task,
+    so a hot key reaches the final step as a handful of numbers.
+    """
+    tp = ["topic", "partition"]
     per_key = messages.groupBy(*tp, "key").agg(F.count(F.lit(1)).alias("rows"))
-    keys = per_key.groupBy(*tp).agg(
+    return per_key.groupBy(*tp).agg(
         F.sum("rows").cast("bigint").alias("n_rows"),
         F.count("key").alias("n_keys"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
         F.coalesce(F.max(F.when(F.col("key").isNotNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("top_key_rows"),
     )
-    offsets = messages.select(*MESSAGE_ID).distinct().groupBy(*tp).agg(F.count(F.lit(1)).alias("n_messages"))
-    return keys.join(offsets, tp).select(*tp, "n_rows", "n_messages", "n_keys", "n_null_keys", "top_key_rows")
 
 
 def offset_gaps(messages: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:

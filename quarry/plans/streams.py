@@ -51,6 +51,13 @@ def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.read_batch_counts(spark, f"{work}/counts")
 
 
+def stream_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch and topic partition: records, keys and the hottest key's share."""
+    work = fresh_dir(spark, "stream_key_skew")
+    finish(audit.start_key_skew_audit(_messages(spark, folder), f"{work}/skew", f"{work}/checkpoint", AVAILABLE_NOW))
+    return audit.read_key_skew(spark, f"{work}/skew")
+
+
 def stream_land_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message landed unchanged in a restartable table."""
     work = fresh_dir(spark, "stream_land_messages")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.operators.topic import key_load
 from quarry.streaming.common import with_trigger
 
 RANGE_SCHEMA = T.StructType(
@@ -77,3 +78,52 @@ def read_offset_ranges(spark: SparkSession, ranges_path: str) -> DataFrame:
 def read_batch_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """``batch_id, n_records`` of all non-idle batches."""
     return spark.read.schema(COUNT_SCHEMA).parquet(counts_path).select("batch_id", "n_records")
+
+
+SKEW_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("n_keys", T.LongType()),
+        T.StructField("n_null_keys", T.LongType()),
+        T.StructField("top_key_rows", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def start_key_skew_audit(
+    messages: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None, query_name: str | None = None
+) -> StreamingQuery:
+    """Per micro-batch and topic partition: records, distinct keys, null keys and the hottest key's rows.
+
+    Shows how skew from a hot message key develops over time. Each batch
+    overwrites its own ``batch_id=<n>`` folder, so a replayed batch replaces
+    its rows.
+    """
+
+    def skew_batch(batch: DataFrame, batch_id: int) -> None:
+        key_load(batch).withColumnRenamed("n_rows", "n_records").write.mode("overwrite").parquet(
+            f"{path}/batch_id={batch_id}"
+        )
+
+    writer = messages.writeStream.foreachBatch(skew_batch).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
+
+
+def read_key_skew(spark: SparkSession, path: str) -> DataFrame:
+    """``batch_id, topic, partition, n_records, n_keys, n_null_keys, top_key_rows, top_key_share``."""
+    skew = spark.read.schema(SKEW_SCHEMA).parquet(path)
+    return skew.select(
+        "batch_id",
+        "topic",
+        "partition",
+        "n_records",
+        "n_keys",
+        "n_null_keys",
+        "top_key_rows",
+        (F.col("top_key_rows") / F.col("n_records")).alias("top_key_share"),
+    )

@@ -177,3 +177,20 @@ def test_click_ingest_keeps_empty_and_null_versions_apart(spark, scratch):
     got = {r.offset: r.key for r in ingest.read_click_ingest(spark, events).collect()}
     assert got == {0: "", 1: "1.0", 2: None}
     assert sorted(r.offset for r in ingest.read_click_rejects(spark, rejects).collect()) == [3, 4]
+
+
+def test_key_skew_per_batch_sums_to_partition_load(spark, scratch, message_chunks):
+    from quarry.operators.topic import partition_load
+
+    chunks, table = message_chunks
+    out = os.path.join(scratch, "skew")
+    run_twice(spark, scratch, chunks, lambda msgs, cp: audit.start_key_skew_audit(msgs, out, cp, AVAILABLE_NOW), True)
+    skew = audit.read_key_skew(spark, out).collect()
+    assert sorted({r.batch_id for r in skew}) == [0, 1, 2, 3]
+    load = {(r.topic, r.partition): r for r in partition_load(spark.read.parquet(f"{scratch}/src")).collect()}
+    for tp, whole in load.items():
+        mine = [r for r in skew if (r.topic, r.partition) == tp]
+        assert sum(r.n_records for r in mine) == whole.n_rows
+        assert sum(r.n_null_keys for r in mine) == whole.n_null_keys
+        assert max(r.top_key_rows for r in mine) <= whole.top_key_rows
+        assert all(0 <= r.top_key_share <= 1 for r in mine)
