@@ -33,7 +33,11 @@ def rows_to_cells(
     """
     cells = F.array(
         *[
-            F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), F.col(src).cast("string").alias("value"))
+            F.struct(
+                F.lit(fam).alias("family"),
+                F.lit(qual).alias("qualifier"),
+                F.col(src).cast("string").alias("value"),
+            )
             for fam, qual, src in mapping
         ]
     )

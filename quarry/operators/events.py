@@ -47,7 +47,10 @@ def emit_where(df: DataFrame, condition, columns: Sequence) -> DataFrame:
 
 
 def parse_click_events(
-    lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",), quarantine_keep: Sequence[str] = ("line_id", "file_name")
+    lines: DataFrame,
+    value: str = "value",
+    keep: Sequence[str] = ("line_id",),
+    quarantine_keep: Sequence[str] = ("line_id", "file_name"),
 ) -> Decoded:
     """Split JSON lines into events (``keep`` + 12 fields) and a quarantine.
 
@@ -81,7 +84,9 @@ def click_events(
     env = F.col("_env")
     keep_row = ~ev.is_malformed(env)
     if on_error == "fail":
-        where = F.concat(F.lit(f"malformed click line, {keep[0]} "), F.col(keep[0]).cast("string")) if keep else F.lit("")
+        where = F.lit("malformed click line")
+        if keep:
+            where = F.concat(F.lit(f"malformed click line, {keep[0]} "), F.col(keep[0]).cast("string"))
         keep_row = F.when(keep_row, F.lit(True)).otherwise(F.raise_error(where))
     return emit_where(decoded, keep_row, [*[F.col(k) for k in keep], *ev.envelope_columns(env, fields)])
 

@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DURATIONS = ("add_batch", "get_batch", "latest_offset", "query_planning", "trigger_execution", "wal_commit", "commit_offsets")
-_SPARK_DURATIONS = ("addBatch", "getBatch", "latestOffset", "queryPlanning", "triggerExecution", "walCommit", "commitOffsets")
+# Phase durations of a trigger, as stored and as Spark names them in progress JSON.
+_DURATIONS = (
+    "add_batch", "get_batch", "latest_offset", "query_planning", "trigger_execution", "wal_commit", "commit_offsets",
+)
+_SPARK_DURATIONS = (
+    "addBatch", "getBatch", "latestOffset", "queryPlanning", "triggerExecution", "walCommit", "commitOffsets",
+)
 
 # Schema of StreamingQueryProgress JSON, limited to the fields the reports use.
 # Offsets are kept as raw JSON text.
@@ -33,7 +38,11 @@ SPARK_PROGRESS_SCHEMA = T.StructType(
         T.StructField("durationMs", T.StructType([T.StructField(n, T.LongType()) for n in _SPARK_DURATIONS])),
         T.StructField(
             "sources",
-            T.ArrayType(T.StructType([T.StructField("startOffset", T.StringType()), T.StructField("endOffset", T.StringType())])),
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("startOffset", T.StringType()), T.StructField("endOffset", T.StringType())]
+                )
+            ),
         ),
     ]
 )

@@ -41,11 +41,12 @@ def key_load(messages: DataFrame) -> DataFrame:
     """
     tp = ["topic", "partition"]
     per_key = messages.groupBy(*tp, "key").agg(F.count(F.lit(1)).alias("rows"))
+    null_key = F.col("key").isNull()
     return per_key.groupBy(*tp).agg(
         F.sum("rows").cast("bigint").alias("n_rows"),
         F.count("key").alias("n_keys"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
-        F.coalesce(F.max(F.when(F.col("key").isNotNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("top_key_rows"),
+        F.coalesce(F.sum(F.when(null_key, F.col("rows"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
+        F.coalesce(F.max(F.when(~null_key, F.col("rows"))), F.lit(0)).cast("bigint").alias("top_key_rows"),
     )
 
 

@@ -42,7 +42,8 @@ WITH keyed AS (
   FROM put_log
 ),
 cells AS (
-  SELECT row_key, 'data' AS family, 'info' AS qualifier, info AS value, put_id AS version FROM keyed WHERE info IS NOT NULL
+  SELECT row_key, 'data' AS family, 'info' AS qualifier, info AS value, put_id AS version
+  FROM keyed WHERE info IS NOT NULL
   UNION ALL
   SELECT row_key, 'base', 'name', name, put_id FROM keyed WHERE name IS NOT NULL
   UNION ALL

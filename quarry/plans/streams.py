@@ -131,7 +131,11 @@ def stream_click_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def stream_counts_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of click events per app version, as of the end of the stream."""
     work = fresh_dir(spark, "stream_counts_by_version")
-    finish(counts.start_counts_by_version(_messages(spark, folder), f"{work}/updates", f"{work}/checkpoint", AVAILABLE_NOW))
+    finish(
+        counts.start_counts_by_version(
+            _messages(spark, folder), f"{work}/updates", f"{work}/checkpoint", AVAILABLE_NOW
+        )
+    )
     return counts.read_counts_by_version(spark, f"{work}/updates")
 
 

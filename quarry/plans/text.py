@@ -56,7 +56,8 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def _cleaned(spark: SparkSession, folder: str, case_sensitive: bool, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
     patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
-    total = word_count_cleaned_job(read_table(spark, folder, LINES, spread=True), patterns, case_sensitive, f"{work}/words")
+    lines = read_table(spark, folder, LINES, spread=True)
+    total = word_count_cleaned_job(lines, patterns, case_sensitive, f"{work}/words")
     spark.createDataFrame([(total,)], "input_words bigint").write.parquet(f"{work}/counters")
     return _read_counts(spark, f"{work}/words")
 

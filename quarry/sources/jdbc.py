@@ -88,7 +88,9 @@ def scan_jdbc_partitioned(
     )
 
 
-def scan_jdbc_query(spark: SparkSession, url: str, query: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+def scan_jdbc_query(
+    spark: SparkSession, url: str, query: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
     """The result of a query the database runs (projection, filter, limit)."""
     return spark.read.format("jdbc").options(**dict(properties or {})).option("url", url).option("query", query).load()
 

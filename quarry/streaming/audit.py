@@ -58,9 +58,9 @@ def start_stream_audit(
         ranges_out = f"{ranges_path}/batch_id={batch_id}"
         offset_ranges(batch).write.mode("overwrite").parquet(ranges_out)
         written = batch.sparkSession.read.schema(T.StructType(RANGE_SCHEMA.fields[:5])).parquet(ranges_out)
-        written.agg(F.sum("n_records").cast("bigint").alias("n_records")).where(F.col("n_records").isNotNull()).write.mode(
-            "overwrite"
-        ).parquet(f"{counts_path}/batch_id={batch_id}")
+        total = written.agg(F.sum("n_records").cast("bigint").alias("n_records"))
+        counts_out = f"{counts_path}/batch_id={batch_id}"
+        total.where(F.col("n_records").isNotNull()).write.mode("overwrite").parquet(counts_out)
 
     writer = messages.writeStream.foreachBatch(audit_batch).option("checkpointLocation", checkpoint)
     if query_name:

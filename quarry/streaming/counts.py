@@ -23,7 +23,11 @@ def _start_updates(counts: DataFrame, path: str, checkpoint: str, trigger, query
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_updates).option("checkpointLocation", checkpoint)
+    writer = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write_updates)
+        .option("checkpointLocation", checkpoint)
+    )
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, trigger).start()
@@ -37,7 +41,11 @@ def _latest(spark: SparkSession, path: str, key: str, schema: T.StructType) -> D
 def count_schema(key: str) -> T.StructType:
     """Schema of the per-batch count updates keyed by ``key``."""
     return T.StructType(
-        [T.StructField(key, T.StringType()), T.StructField("n_events", T.LongType()), T.StructField("batch_id", T.LongType())]
+        [
+            T.StructField(key, T.StringType()),
+            T.StructField("n_events", T.LongType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
     )
 
 
