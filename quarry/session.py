@@ -19,9 +19,12 @@ def shared_root(spark: SparkSession) -> str:
     Raises when the session names none: a machine-local fallback would break on
     a cluster, so the caller must set it (tests set it to a scratch folder).
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (AttributeError, NotImplementedError):
+            root = None  # a Spark Connect session exposes no SparkContext
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -59,7 +62,9 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already have many more partitions and pass unchanged, so the
     extra exchange only ever moves small data.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df  # a Spark Connect session exposes no partitions; leave the plan as it is
+    return df.repartition(want) if have < want else df
