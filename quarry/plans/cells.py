@@ -14,7 +14,7 @@ PUTS = "put_log"
 def cell_bulk_load_job(puts: DataFrame, output: str, num_partitions: int | None = None) -> None:
     """Latest version of every cell, written range-split and sorted by cell key."""
     cells = ops.rows_to_cells(ops.with_row_key(puts))
-    sink_cells(ops.latest_cells(cells, num_partitions), output)
+    sink_cells(ops.latest_cells(cells, num_partitions), output, presorted=True)
 
 
 def cell_bulk_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,14 @@ def test_latest_cells_shuffles_once(spark, sf001):
 @pytest.mark.parametrize("name", ["cell_bulk_load", "rows_to_cells", "with_row_key", "row_key_collisions"])
 def test_cell_queries_match_reference_sql(spark, sf001, name):
     assert rows(getattr(plans, name)(spark, sf001)) == sql_rows(sf001, getattr(plans, name.upper() + "_SQL"))
+
+
+def test_sink_sorts_unsorted_cells(spark, puts, scratch):
+    out = os.path.join(scratch, "raw_cells")
+    from quarry.sinks.cells import sink_cells
+
+    sink_cells(ops.rows_to_cells(ops.with_row_key(puts)).repartition(3), out, num_partitions=2)
+    keys = []
+    for p in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        keys.extend((r.row_key, r.family, r.qualifier) for r in spark.read.parquet(os.path.join(out, p)).collect())
+    assert len(keys) == 11 and keys == sorted(keys)
