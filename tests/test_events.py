@@ -171,3 +171,18 @@ def test_chunked_groups_bound_rows_and_keep_every_event(spark, sf001):
     assert len(whole[hot]) > limit and len(hot_chunks) >= len(whole[hot]) // limit
     assert max(r.n_events for r in hot_chunks) < 2 * limit
     assert all(r.chunk == 0 for r in chunks if len(whole[r.key]) <= limit)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_devices_within_five_percent(spark, data_root, folder):
+    import os
+
+    path = f"{data_root}/{folder}"
+    if not os.path.exists(f"{path}/click_log.parquet"):
+        pytest.skip(f"no click log under {path}")
+    exact = {r.ak: r.n_devices for r in plans.distinct_devices_by_app(spark, path).collect()}
+    approx = {r.ak: r.approx_devices for r in plans.approx_distinct_devices_by_app(spark, path).collect()}
+    assert set(approx) == set(exact)
+    for ak, n in exact.items():
+        assert abs(approx[ak] - n) <= 0.05 * n, ak
+        assert (approx[ak] == 0) == (n == 0)
