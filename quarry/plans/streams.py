@@ -1,7 +1,7 @@
 """Streaming jobs over the message table ``topic_messages``, read as a stream.
 
-The table's folder is the stream source (a file source restricted to the
-table's files), so the same jobs run on a live Kafka topic by swapping in
+The message table is the stream source (a file source over the table, be it
+one file or a folder of part files), so the same jobs run on a live Kafka topic by swapping in
 ``quarry.sources.messages.kafka_message_stream``. Each query runs its stream
 until it has caught up (``availableNow``), into a fresh folder with its own
 checkpoint, and returns the landed table read back.
@@ -12,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.progress import delay_report, read_progress_json
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, table_path
 from quarry.sources.messages import MESSAGE_SCHEMA, file_message_stream
 from quarry.streaming import AVAILABLE_NOW
 from quarry.streaming import audit, counts, ingest
 from quarry.streaming.common import finish
 from quarry.streaming.progress import ProgressRecorder, save_progress
 
-MESSAGES_GLOB = "topic_messages.parquet"
+MESSAGES = "topic_messages"
 APP_KEYS = ("shoply_ios", "shoply_android")
 # Files per trigger when landing raw messages (the record cap of a file source).
 MAX_FILES_PER_TRIGGER = 1
 
 
 def _messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_message_stream(spark, folder, glob=MESSAGES_GLOB, max_files_per_trigger=max_files_per_trigger)
+    path = table_path(folder, MESSAGES)
+    return file_message_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_audit(spark: SparkSession, folder: str) -> DataFrame:

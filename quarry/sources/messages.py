@@ -66,21 +66,37 @@ def kafka_message_stream(
     )
 
 
+def exact_glob(path: str) -> str:
+    """A glob pattern that matches exactly ``path``.
+
+    The file stream source accepts only folders and globs. Bracketing the last
+    character (``x.parquet`` becomes ``x.parque[t]``) keeps the match to that
+    one name, so a table reads the same whether it is a single file or a
+    folder of part files. Paths that already hold glob characters are kept.
+    """
+    trimmed = path.rstrip("/")
+    if any(c in trimmed for c in "*?[]{}") or not trimmed:
+        return path
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
+
+
 def file_message_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Messages from files arriving in ``folder`` (oldest first).
+    """Messages from files arriving under ``path`` (oldest first).
 
-    ``max_files_per_trigger`` caps each micro-batch; staging files of a fixed
-    number of records makes it a record cap.
+    ``path`` is a folder of message files or one message table (a file or a
+    folder of part files). ``glob`` filters file names. ``max_files_per_trigger``
+    caps each micro-batch; staging files of a fixed number of records makes it
+    a record cap.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(file_format).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(*MESSAGE_COLUMNS)
+    return reader.load(exact_glob(path)).select(*MESSAGE_COLUMNS)

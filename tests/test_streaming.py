@@ -194,3 +194,16 @@ def test_key_skew_per_batch_sums_to_partition_load(spark, scratch, message_chunk
         assert sum(r.n_null_keys for r in mine) == whole.n_null_keys
         assert max(r.top_key_rows for r in mine) <= whole.top_key_rows
         assert all(0 <= r.top_key_share <= 1 for r in mine)
+
+
+def test_message_table_reads_as_file_or_folder(spark, scratch, message_chunks):
+    from quarry.sources.messages import exact_glob
+
+    chunks, table = message_chunks
+    as_folder = os.path.join(scratch, "topic_messages.parquet")
+    stage(as_folder, chunks, 0)
+    pq.write_table(chunks[0], os.path.join(scratch, "topic_messages.parquet.bak"))
+    out = os.path.join(scratch, "landed")
+    finish(ingest.start_land_messages(file_message_stream(spark, as_folder), out, f"{scratch}/cp", AVAILABLE_NOW))
+    assert spark.read.parquet(out).count() == table.num_rows
+    assert exact_glob("/a/b/t.parquet") == "/a/b/t.parque[t]" and exact_glob("/a/*.parquet") == "/a/*.parquet"
