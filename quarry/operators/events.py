@@ -187,6 +187,25 @@ def click_counts_by_channel(events: DataFrame) -> DataFrame:
     )
 
 
+def click_sessions(events: DataFrame) -> DataFrame:
+    """Per session id: first and last event time, events, distinct operations, apps and devices.
+
+    Event time is ``ts`` read as epoch milliseconds (null when not an
+    integer). Events without a session id form one row with a null ``sid``.
+    Sessions are bounded groups, and every measure is combined per task
+    before the shuffle.
+    """
+    ts = F.col("ts").try_cast("bigint")
+    return events.withColumn("_ts", ts).groupBy("sid").agg(
+        F.min("_ts").alias("first_ts"),
+        F.max("_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("op").alias("n_ops"),
+        F.count_distinct("ak").alias("n_apps"),
+        F.count_distinct("udid").alias("n_devices"),
+    )
+
+
 def distinct_devices_by_app(events: DataFrame) -> DataFrame:
     return events.groupBy("ak").agg(F.count_distinct("udid").alias("n_devices"))
 

@@ -103,6 +103,11 @@ def click_counts_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.click_counts_by_channel(_events(spark, folder, ["ch", "ak", "udid"], keep=()))
 
 
+def click_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: its time span in epoch milliseconds, events, operations, apps and devices."""
+    return ops.click_sessions(_events(spark, folder, ["sid", "ts", "op", "ak", "udid"], keep=()))
+
+
 def events_per_device(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder, ["udid", "ak", "sid"], keep=())
     return ops.counts_by(events, "udid", [("ak", "n_apps"), ("sid", "n_sessions")])

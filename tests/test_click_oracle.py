@@ -137,3 +137,23 @@ def test_event_lateness_matches_brute_force(spark, folder):
         ranks = [i + 1 for i, x in enumerate(known) if x == r.p99_late_ms]
         assert ranks and min(abs(k - rank) for k in ranks) <= max(1, math.ceil(0.01 * len(known)))
     assert {(r.topic, r.partition) for r in topic.stream_event_lateness(spark, folder).collect()} == set(want)
+
+
+def test_sessions_match_brute_force(spark, folder, log):
+    events, _ = log
+    want = defaultdict(lambda: [[], 0, set(), set(), set()])
+    for e in events.values():
+        w = want[e["sid"]]
+        ts = e["ts"]
+        if ts is not None and ts.lstrip("-").isdigit():
+            w[0].append(int(ts))
+        w[1] += 1
+        for i, f in ((2, "op"), (3, "ak"), (4, "udid")):
+            if e[f] is not None:
+                w[i].add(e[f])
+    got = {r.sid: (r.first_ts, r.last_ts, r.n_events, r.n_ops, r.n_apps, r.n_devices)
+           for r in plans.click_sessions(spark, folder).collect()}
+    assert got == {
+        sid: (min(w[0]) if w[0] else None, max(w[0]) if w[0] else None, w[1], len(w[2]), len(w[3]), len(w[4]))
+        for sid, w in want.items()
+    }
