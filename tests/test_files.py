@@ -73,3 +73,18 @@ def test_read_pattern_files_in_order_and_missing_file_fails(spark, scratch):
     assert read_pattern_files(spark, [one, two]) == ["[.,]", "the", "", "de "]
     with pytest.raises(Exception):
         read_pattern_files(spark, [os.path.join(scratch, "missing.txt")])
+
+
+def test_relative_paths_for_encoded_and_plain_uris(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.files import relative_path
+
+    df = spark.createDataFrame(
+        [("file:/data/in/a%20b/c+d.txt", "file:/data/in/a b/c+d.txt"), ("hdfs://nn:8020/data/in/x.txt", "hdfs://nn:8020/data/in/x.txt")],
+        "encoded string, plain string",
+    )
+    enc = [r.p for r in df.select(relative_path(F.col("encoded"), "/data/in").alias("p")).collect()]
+    plain = [r.p for r in df.select(relative_path(F.col("plain"), "hdfs://nn:8020/data/in/", percent_encoded=False).alias("p")).collect()]
+    assert enc[0] == "a b/c+d.txt"
+    assert plain[1] == "x.txt"
