@@ -81,7 +81,9 @@ def scan_whole_files(spark: SparkSession, folder: str, glob: str | None = None)
 def read_pattern_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Regexes from skip files, one per line, in file then line order.
 
-    A missing or unreadable file fails the read.
+    Lines end at a line feed, a carriage return or both, so files written on
+    any system give the same patterns. A missing or unreadable file fails the
+    read.
     """
     patterns: list[str] = []
     for path in paths:
@@ -93,8 +95,10 @@ def read_pattern_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
             .collect()
         )
         for row in files:
-            text = row.value[:-1] if row.value.endswith("\n") else row.value
-            patterns.extend(text.split("\n"))
+            lines = re.split(r"\r\n|\r|\n", row.value)
+            if lines and lines[-1] == "":
+                lines.pop()  # the terminator of the last line opens no new line
+            patterns.extend(lines)
         _checked(patterns)
     return _checked(_first_occurrences(patterns))
 

@@ -71,6 +71,10 @@ def test_read_pattern_files_in_order_and_missing_file_fails(spark, scratch):
     write(scratch, "p1.txt", ["[.,]", "the", ""])
     write(scratch, "p2.txt", ["the", "de "])
     assert read_pattern_files(spark, [one, two]) == ["[.,]", "the", "", "de "]
+    crlf = os.path.join(scratch, "p3.txt")
+    with open(crlf, "wb") as fh:
+        fh.write(b"a\r\nb c\r\n\r\nd")
+    assert read_pattern_files(spark, [crlf]) == ["a", "b c", "", "d"]
     with pytest.raises(Exception):
         read_pattern_files(spark, [os.path.join(scratch, "missing.txt")])
 
