@@ -44,7 +44,7 @@ def start_dedup_ingest(
     path: str,
     checkpoint: str,
     trigger: Mapping | None = None,
-    watermark_delay: str = "1 day",
+    watermark_delay: str | None = "1 day",
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Land each (topic, partition, offset) once, dropping replays of it.
@@ -54,14 +54,17 @@ def start_dedup_ingest(
     evicted: state stays bounded however long the stream runs. A replay older
     than the watermark is dropped as late, which is also right for a replay.
     A message first seen that far behind the newest broker time would be
-    dropped too; choose a delay longer than any consumer lag. Producer retries
-    (same key and value at a new offset) are distinct messages and stay.
+    dropped too; choose a delay longer than any consumer lag. With
+    ``watermark_delay=None`` every message id is kept in state forever: exact
+    for any lag, at the price of state that grows with the stream (use the
+    RocksDB state store). Producer retries (same key and value at a new
+    offset) are distinct messages and stay.
     """
-    deduped = (
-        messages.select(*MESSAGE_COLUMNS)
-        .withWatermark("timestamp", watermark_delay)
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-    )
+    rows = messages.select(*MESSAGE_COLUMNS)
+    if watermark_delay is None:
+        deduped = rows.dropDuplicates(MESSAGE_ID)
+    else:
+        deduped = rows.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     return _file_sink(deduped, path, checkpoint, trigger, query_name)
 
 

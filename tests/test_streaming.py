@@ -88,7 +88,8 @@ def test_land_messages_neither_loses_nor_repeats(spark, scratch, message_chunks)
     assert Counter(tuple(canon(v) for v in r) for r in landed.collect()) == want
 
 
-def test_dedup_ingest_lands_each_message_once(spark, scratch, message_chunks):
+@pytest.mark.parametrize("watermark_delay", ["1 day", None])
+def test_dedup_ingest_lands_each_message_once(spark, scratch, message_chunks, watermark_delay):
     chunks, table = message_chunks
     # Replay the end of chunk 1 at the start of chunk 3, across a restart.
     replay = chunks[1].slice(chunks[1].num_rows - 50, 50)
@@ -96,7 +97,10 @@ def test_dedup_ingest_lands_each_message_once(spark, scratch, message_chunks):
 
     chunks = [chunks[0], chunks[1], pa.concat_tables([replay, chunks[2]]), chunks[3]]
     out = os.path.join(scratch, "dedup")
-    run_twice(spark, scratch, chunks, lambda msgs, cp: ingest.start_dedup_ingest(msgs, out, cp, AVAILABLE_NOW))
+    run_twice(
+        spark, scratch, chunks,
+        lambda msgs, cp: ingest.start_dedup_ingest(msgs, out, cp, AVAILABLE_NOW, watermark_delay=watermark_delay),
+    )
     landed = spark.read.parquet(out)
     ids = Counter((r.topic, r.partition, r.offset) for r in landed.collect())
     assert max(ids.values()) == 1
