@@ -136,11 +136,13 @@ def group_records(keyed: DataFrame, columns: Sequence[str], key: str = "key", al
     """``key, n_events, events``: every record of a key gathered into one array.
 
     Meant for bounded groups (a device's events). Gathering is partial per task
-    before the shuffle, but each key's final array is held by one task.
+    before the shuffle, but each key's final array is held by one task. The
+    array is sorted by ``columns`` so that the result does not depend on the
+    order in which tasks finished.
     """
     return keyed.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.collect_list(F.struct(*columns)).alias(alias),
+        F.array_sort(F.collect_list(F.struct(*columns))).alias(alias),
     )
 
 
@@ -166,7 +168,7 @@ def group_records_chunked(
     ).cast("int")
     return joined.withColumn("chunk", chunk).groupBy(key, "chunk").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.collect_list(F.struct(*columns)).alias(alias),
+        F.array_sort(F.collect_list(F.struct(*columns))).alias(alias),
     )
 
 

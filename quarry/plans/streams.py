@@ -1,8 +1,9 @@
 """Streaming jobs over the message table ``topic_messages``, read as a stream.
 
 The message table is the stream source (a file source over the table, be it
-one file or a folder of part files), so the same jobs run on a live Kafka topic by swapping in
-``quarry.sources.messages.kafka_message_stream``. Each query runs its stream
+one file or a folder of part files), so the same jobs run on a live Kafka
+topic by swapping in ``quarry.sources.messages.kafka_message_stream``. Each
+query runs its stream
 until it has caught up (``availableNow``), into a fresh folder with its own
 checkpoint, and returns the landed table read back.
 """

@@ -186,3 +186,11 @@ def test_approx_devices_within_five_percent(spark, data_root, folder):
     for ak, n in exact.items():
         assert abs(approx[ak] - n) <= 0.05 * n, ak
         assert (approx[ak] == 0) == (n == 0)
+
+
+def test_grouped_events_are_in_a_stable_order(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/click_log.parquet")
+    keyed = ops.key_by(ops.click_events(lines), "udid").select("key", "event.line_id", "event.op", "event.ts")
+    a = {r.key: [e.line_id for e in r.events] for r in ops.group_records(keyed.repartition(5), ["line_id", "op", "ts"]).collect()}
+    b = {r.key: [e.line_id for e in r.events] for r in ops.group_records(keyed.coalesce(1), ["line_id", "op", "ts"]).collect()}
+    assert a == b and all(v == sorted(v) for v in a.values())
