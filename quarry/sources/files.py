@@ -1,9 +1,9 @@
 """Text files as lines, whole files as bytes, and skip-pattern files.
 
-``scan_text_lines`` keeps each line's file and 1-based line number without
-shuffling the lines: Spark reads each file split in order, so a line's number
-is the lines of earlier splits of its file plus its position in its split.
-Only one summary row per split is combined and broadcast.
+``scan_text_lines`` keeps each line's file and 1-based line number: Spark
+reads each file split in order, so a line's number is the lines of earlier
+splits of its file plus its position in its split. Only one summary row per
+split is combined, and broadcast when there are few enough of them.
 """
 
 from __future__ import annotations
@@ -13,11 +13,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import fresh_dir
 
 # Skip files are side inputs placed in the plan as literals; refuse lists so
 # long that they stop being a side input.
 MAX_PATTERNS = 10_000
 
+# Most file splits whose line counts are broadcast when numbering lines; a
+# row holds a file path and three numbers, so this stays in the tens of MB.
+MAX_BROADCAST_SPLITS = 200_000
+
+SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("first_row", T.LongType()),
+        T.StructField("before", T.LongType()),
+    ]
+)
+
 
 def relative_path(uri: Column, folder: str, percent_encoded: bool = True) -> Column:
     """Path of a file below ``folder``, from the URI Spark reports for it.
@@ -32,11 +48,24 @@ def relative_path(uri: Column, folder: str, percent_encoded: bool = True) -> Col
     return path.substr(start, F.length(path))
 
 
-def scan_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+def scan_text_lines(
+    spark: SparkSession,
+    folder: str,
+    glob: str | None = None,
+    work_dir: str | None = None,
+    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
+) -> DataFrame:
     """``path, line_no, value``: one row per line of every file under ``folder``.
 
     Lines end at line feeds only; a carriage return, tab, form feed or
     vertical tab stays in the line. ``path`` is relative to ``folder``.
+
+    A first pass counts the lines of each file split and stores that small
+    table under ``work_dir`` (by default a fresh folder under
+    ``spark.checkpoint.dir``). A second pass numbers the lines: with at most
+    ``max_broadcast_splits`` splits the table is broadcast and the lines are
+    never shuffled; beyond that the lines are joined to it by a shuffle on
+    (file, split), whose groups are single input splits and so never skewed.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
@@ -47,8 +76,6 @@ def scan_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    # One row per file split; bounded by the number of scan tasks the driver
-    # already plans, so it is safe to broadcast.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         raw.groupBy("file", "block")
@@ -56,7 +83,11 @@ def scan_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -
         .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .select("file", "block", "first_row", "before")
     )
-    return raw.join(F.broadcast(splits), ["file", "block"]).select(
+    stored_path = work_dir or fresh_dir(spark, "line_splits")
+    splits.write.mode("errorifexists").parquet(stored_path)
+    stored = spark.read.schema(SPLIT_SCHEMA).parquet(stored_path)
+    side = F.broadcast(stored) if stored.count() <= max_broadcast_splits else stored
+    return raw.join(side, ["file", "block"]).select(
         relative_path(F.col("file"), folder).alias("path"),
         (F.col("before") + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
         "value",

@@ -40,13 +40,14 @@ def test_scan_text_lines_numbers_lines_per_file(spark, corpus):
     assert got == expected_lines()
 
 
-def test_scan_text_lines_across_many_splits(spark, corpus):
+@pytest.mark.parametrize("max_broadcast_splits", [200_000, 0])
+def test_scan_text_lines_across_many_splits(spark, corpus, max_broadcast_splits):
     folder, _ = corpus
     old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        df = scan_text_lines(spark, folder)
+        df = scan_text_lines(spark, folder, max_broadcast_splits=max_broadcast_splits)
         got = sorted(tuple(r) for r in df.collect())
     finally:
         for k, v in old.items():
