@@ -60,6 +60,7 @@ def is_malformed(decoded: Column) -> Column:
 
 
 def envelope_columns(decoded: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> list[Column]:
+    """The wanted envelope fields of a decoded struct, as top-level columns."""
     return [decoded[n].alias(n) for n in fields]
 
 
@@ -69,6 +70,7 @@ def param_value(param: Column, name: str) -> Column:
 
 
 def data_raw(param: Column) -> Column:
+    """The DATA payload entry as text (array or string), null when absent."""
     return param_value(param, DATA_KEY)
 
 

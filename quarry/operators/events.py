@@ -97,6 +97,7 @@ def filter_by_app(events: DataFrame, app_key: str) -> DataFrame:
 
 
 def filter_by_apps(events: DataFrame, app_keys: Sequence[str]) -> DataFrame:
+    """Events whose ``ak`` equals one of ``app_keys`` exactly."""
     return events.where(F.col("ak").isin(*app_keys))
 
 
@@ -209,6 +210,7 @@ def click_sessions(events: DataFrame) -> DataFrame:
 
 
 def distinct_devices_by_app(events: DataFrame) -> DataFrame:
+    """Exact distinct non-null devices per app key (0 when none)."""
     return events.groupBy("ak").agg(F.count_distinct("udid").alias("n_devices"))
 
 
@@ -240,6 +242,7 @@ def bad_payloads(events: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
 
 
 def bad_payload_counts_by_app(events: DataFrame) -> DataFrame:
+    """Per app key: all events, and those whose DATA payload is not an array."""
     return events.groupBy("ak").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(ev.is_bad_payload(F.col("param")), F.lit(1))).alias("n_bad"),

@@ -25,14 +25,17 @@ def cell_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-null cell of every put, versions not yet resolved."""
     return ops.rows_to_cells(ops.with_row_key(read_table(spark, folder, PUTS)))
 
 
 def with_row_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each put's row key: writer and write time in epoch milliseconds."""
     return ops.with_row_key(read_table(spark, folder, PUTS)).select("put_id", "row_key")
 
 
 def row_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys written by two or more puts, where later writes hide earlier ones."""
     return ops.row_key_collisions(ops.with_row_key(read_table(spark, folder, PUTS)))
 
 

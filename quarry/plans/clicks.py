@@ -78,6 +78,7 @@ def click_app_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_click_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed click line as the twelve-field envelope."""
     return _events(spark, folder)
 
 
@@ -87,14 +88,17 @@ def click_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per app key, compared exactly; events without a key form one row."""
     return ops.counts_by(_events(spark, folder, ["ak"], keep=()), "ak")
 
 
 def click_counts_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct devices per app version."""
     return ops.counts_by(_events(spark, folder, ["av", "udid"], keep=()), "av", [("udid", "n_devices")])
 
 
 def click_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct devices per operation."""
     return ops.counts_by(_events(spark, folder, ["op", "udid"], keep=()), "op", [("udid", "n_devices")])
 
 
@@ -109,37 +113,45 @@ def click_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, apps and sessions per device, exposing the skewed device distribution."""
     events = _events(spark, folder, ["udid", "ak", "sid"], keep=())
     return ops.counts_by(events, "udid", [("ak", "n_apps"), ("sid", "n_sessions")])
 
 
 def distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct devices per app key."""
     return ops.distinct_devices_by_app(_events(spark, folder, ["ak", "udid"], keep=()))
 
 
 def approx_distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct devices per app key, within a few percent."""
     return ops.approx_distinct_devices_by_app(_events(spark, folder, ["ak", "udid"], keep=()))
 
 
 def bad_payload_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app key: events, and events whose DATA payload is not an array."""
     return ops.bad_payload_counts_by_app(_events(spark, folder, ["ak", "param"], keep=()))
 
 
 def data_item_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operation: events, events with DATA items, and items."""
     return ops.data_item_counts_by_op(_events(spark, folder, ["op", "param"], keep=()))
 
 
 def filter_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the iOS app key, matched exactly (case and blanks count)."""
     events = _events(spark, folder, ["ak", "udid", "op", "ts", "av"])
     return ops.filter_by_app(events, IOS_APP_KEY).select("line_id", "ak", "udid", "op", "ts", "av")
 
 
 def union_app_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the iOS app key followed by those of the Android key, every row kept."""
     events = _events(spark, folder, ["ak", "udid", "op", "ts"])
     return ops.union_app_events(events, IOS_APP_KEY, ANDROID_APP_KEY)
 
 
 def events_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """All events of each device in one row, as (line_id, op, ts) entries."""
     keyed = ops.key_by(_events(spark, folder, ["udid", "op", "ts"]), "udid").select(
         "key", "event.line_id", "event.op", "event.ts"
     )
@@ -164,24 +176,30 @@ def events_by_device_chunked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_param(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'page' payload entry of every event, as text."""
     return ops.extract_param(_events(spark, folder, ["param"]), DEFAULT_PARAM)
 
 
 def extract_data_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of every event's DATA payload array."""
     return ops.extract_data_items(_events(spark, folder, ["param"]))
 
 
 def bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects table: events whose DATA payload is present but not an array."""
     return ops.bad_payloads(_events(spark, folder, ["ak", "udid", "op", "ts", "param", "uid", "sid", "ip"]))
 
 
 def with_ab_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with its experiment label, which is always 'A'."""
     return ops.with_ab_label(_events(spark, folder, ["ak", "udid"]))
 
 
 def param_key_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events carry each payload field name."""
     return ops.param_key_frequencies(_events(spark, folder, ["param"], keep=()))
 
 
 def malformed_line_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: lines, and lines that are not a valid envelope."""
     return ops.malformed_line_counts_by_file(read_table(spark, folder, LINES, spread=True))

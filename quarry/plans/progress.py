@@ -11,22 +11,27 @@ PROGRESS = "progress_log"
 
 
 def stream_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and processing delay of each non-idle trigger, exact repeats once."""
     return ops.delay_report(read_table(spark, folder, PROGRESS))
 
 
 def stream_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per streaming query: batches, worst and mean delays, input rows."""
     return ops.delay_summary(read_table(spark, folder, PROGRESS))
 
 
 def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per streaming query: approximate median, 95th and 99th percentile of total delay."""
     return ops.delay_percentiles(read_table(spark, folder, PROGRESS))
 
 
 def stream_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run of each streaming query: its span, batches and idle triggers."""
     return ops.run_history(read_table(spark, folder, PROGRESS))
 
 
 def stream_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that ran in more than one run of a query, i.e. replays after restarts."""
     return ops.replayed_batches(read_table(spark, folder, PROGRESS))
 
 

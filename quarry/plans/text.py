@@ -91,18 +91,22 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Word frequencies within each source file."""
     return ops.word_count_by_file(read_table(spark, folder, LINES, spread=True))
 
 
 def distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tokens and total tokens of all lines."""
     return ops.distinct_word_count(read_table(spark, folder, LINES, spread=True))
 
 
 def line_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, blank lines and tokens per source file."""
     return ops.line_counts_by_file(read_table(spark, folder, LINES, spread=True))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct tokens of all lines."""
     return ops.approx_distinct_words(read_table(spark, folder, LINES, spread=True))
 
 

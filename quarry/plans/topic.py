@@ -11,10 +11,12 @@ MESSAGES = "topic_messages"
 
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, messages, keys, null keys and the hottest key's rows per topic partition."""
     return ops.partition_load(read_table(spark, folder, MESSAGES))
 
 
 def stream_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of offsets missing inside each topic partition."""
     return ops.offset_gaps(read_table(spark, folder, MESSAGES))
 
 

@@ -58,6 +58,7 @@ def start_counts_by_version(
 
 
 def read_counts_by_version(spark: SparkSession, path: str) -> DataFrame:
+    """Current running count per app version: each version's count from its latest batch."""
     return _latest(spark, path, "av", count_schema("av"))
 
 

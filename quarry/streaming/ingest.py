@@ -150,6 +150,7 @@ def read_click_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_click_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected messages of the click ingest with their position."""
     return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*REJECT_COLUMNS)
 
 
