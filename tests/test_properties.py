@@ -85,3 +85,23 @@ def test_registered_queries_stay_in_the_jvm(spark, sf001):
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
             assert node not in plan, (name, node)
         assert "WholeStageCodegen subtrees" in plan_text(getattr(module, name)(spark, sf001), "codegen"), name
+
+
+def test_offset_gap_windows_are_bucketed(spark, sf001):
+    plan = plan_text(topic_ops.offset_gaps(spark.read.parquet(f"{sf001}/topic_messages.parquet")), "simple")
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and any("bucket" in line.split("], [")[1] for line in windows)
+
+
+def test_partition_load_joins_only_summaries(spark, sf001):
+    df = topic_ops.partition_load(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
+    plan = plan_text(df, "simple")
+    join_line = next(line for line in plan.splitlines() if "Join" in line)
+    assert "topic" in join_line and "offset" not in join_line
+    assert plan.count("partial_count") >= 2
+
+
+def test_two_key_union_reads_the_log_once(spark, sf001):
+    events = event_ops.click_events(spark.read.parquet(f"{sf001}/click_log.parquet"))
+    plan = plan_text(event_ops.union_app_events(events, "shoply_ios", "shoply_android"), "simple")
+    assert plan.count("FileScan parquet") == 1 and "Union" not in plan
