@@ -12,6 +12,7 @@ UTC = dt.timezone.utc
 
 @pytest.fixture
 def puts(spark):
+    # Put records made up for the test: two writers, two puts in one millisecond.
     t = dt.datetime(2026, 3, 14, 5, 38, 0, 352000, tzinfo=UTC)
     data = [
         (1, "pool-1-thread-3", t, "i1", "n1", "addr1"),

@@ -15,6 +15,7 @@ def write(folder, rel, lines):
     return data
 
 
+# File contents made up for the test, with blank lines, control characters and non-ASCII text.
 FILES = {
     "a/one.txt": ["first", "", "  blank-ish  ", "tab\there\fform\x0bvt", "ümlaut ß 漢字", "last"],
     "a/b/two.txt": ["x" * 50 + str(i) for i in range(400)],

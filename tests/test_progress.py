@@ -34,6 +34,7 @@ def test_percentiles_within_one_percent_of_exact_rank(spark, data_root, folder):
 
 
 def test_run_history_and_replays_on_small_records(spark):
+    # Progress records made up for the test: two runs, one replayed batch, one idle trigger.
     rows_in = [
         ("q", "r1", "name", 0, "2026-03-01 00:00:00", 10, 5, 7),
         ("q", "r1", "name", 1, "2026-03-01 00:00:01", 20, 6, 8),
