@@ -74,3 +74,19 @@ def test_generic_aggregates(spark):
     assert count_rows(df).collect()[0].n_rows == 4
     assert count_groups(df, "k").collect()[0].n_groups == 2
     assert [r.k for r in sort_by_key(df.where("k is not null"), "k").collect()] == ["a", "a", "b"]
+
+
+@pytest.mark.parametrize("call", ["partitioned", "query", "overwrite", "append", "copy"])
+def test_jdbc_calls_reach_the_jdbc_source(spark, call):
+    """Without a database these only show each call hands its URL to Spark's JDBC source."""
+    url = "jdbc:nosuchdb://host/db"
+    df = spark.range(3).selectExpr("id", "cast(id as string) AS test1")
+    calls = {
+        "partitioned": lambda: jdbc.scan_jdbc_partitioned(spark, url, "t", "id", 1, 5_000_000, 4),
+        "query": lambda: jdbc.scan_jdbc_query(spark, url, "select test1, test2, test3 from t"),
+        "overwrite": lambda: jdbc.sink_jdbc_overwrite(df, url, "t", truncate=True),
+        "append": lambda: jdbc.sink_jdbc_append(df, url, "t", ["test1"], batch_size=500),
+        "copy": lambda: jdbc.jdbc_table_copy(spark, url, "source", "target", "id", 1, 5_000_000, 4),
+    }
+    with pytest.raises(Exception, match="No suitable driver"):
+        calls[call]()
