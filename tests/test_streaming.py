@@ -211,3 +211,11 @@ def test_message_table_reads_as_file_or_folder(spark, scratch, message_chunks):
     finish(ingest.start_land_messages(file_message_stream(spark, as_folder), out, f"{scratch}/cp", AVAILABLE_NOW))
     assert spark.read.parquet(out).count() == table.num_rows
     assert exact_glob("/a/b/t.parquet") == "/a/b/t.parque[t]" and exact_glob("/a/*.parquet") == "/a/*.parquet"
+
+
+def test_kafka_source_needs_only_the_connector(spark):
+    """Without the Kafka connector this only shows the call asks Spark for the kafka source."""
+    from quarry.sources.messages import kafka_message_stream
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_message_stream(spark, "broker:9092", "app-clicks", max_offsets_per_trigger=160_000, min_partitions=64)
