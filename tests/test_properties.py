@@ -105,3 +105,25 @@ def test_two_key_union_reads_the_log_once(spark, sf001):
     events = event_ops.click_events(spark.read.parquet(f"{sf001}/click_log.parquet"))
     plan = plan_text(event_ops.union_app_events(events, "shoply_ios", "shoply_android"), "simple")
     assert plan.count("FileScan parquet") == 1 and "Union" not in plan
+
+
+# Temperature fields made up for the test: digits, signs, letters, blanks and non-ASCII digits.
+temperature_fields = st.text(alphabet="+-0123456789x ٣", min_size=5, max_size=5)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(temperature_fields, st.sampled_from("0145929AX"), st.integers(80, 110)), min_size=1, max_size=20))
+def test_weather_parsing_matches_a_brute_force_reader(spark, cases):
+    from quarry.operators import weather as weather_ops
+
+    values = []
+    for temp, quality, length in cases:
+        line = "0" * 15 + "1999" + "0" * 68 + temp + quality + "Z" * 20
+        values.append(line[:length])
+    df = spark.createDataFrame([(i, "f", v) for i, v in enumerate(values)], "line_id long, file_name string, value string")
+    got = {r.line_id: (r.year, r.temperature, r.quality, r.malformed) for r in weather_ops.parse_weather_lines(df).collect()}
+    for i, v in enumerate(values):
+        field = v[87:92]
+        ok = len(v) >= 93 and re.fullmatch(r"[+-]?[0-9]+", field, flags=re.ASCII) is not None
+        want = (v[15:19], int(field), v[92], False) if ok else (None, None, None, True)
+        assert got[i] == want, v
