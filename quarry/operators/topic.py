@@ -95,7 +95,8 @@ def event_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     watermark delay has to cover.
     """
     events = click_events(messages, keep=("topic", "partition", "timestamp"), fields=["ts"])
-    late = F.unix_millis("timestamp") - F.col("ts").try_cast("bigint")
+    # An absurd event time must not overflow the subtraction and fail the job.
+    late = F.try_subtract(F.unix_millis("timestamp"), F.col("ts").try_cast("bigint"))
     return events.withColumn("_late", late).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count("_late").alias("n_timed"),
