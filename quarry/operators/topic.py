@@ -90,7 +90,8 @@ def event_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     Event time is the envelope's ``ts`` (epoch milliseconds, as text); broker
     time is the message ``timestamp``. Null and malformed values are not
     events. Per topic partition: ``n_events``, ``n_timed`` (events whose ts is
-    an integer), events later than a minute, an hour and a day, the greatest
+    an integer and yields a lateness without overflow), events later than a
+    minute, an hour and a day, the greatest
     lateness and an approximate 99th percentile. This is what a stream's
     watermark delay has to cover.
     """

@@ -59,6 +59,8 @@ def scan_text_lines(
 
     Lines end at line feeds only; a carriage return, tab, form feed or
     vertical tab stays in the line. ``path`` is relative to ``folder``.
+    ``line_no`` is an INT: a file of more than 2^31 lines fails the job
+    rather than wrapping its line numbers.
 
     A first pass counts the lines of each file split and stores that small
     table under ``work_dir`` (by default a fresh folder under
