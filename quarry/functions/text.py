@@ -23,8 +23,12 @@ def tokens(line: Column | str) -> Column:
 
 
 def token_count(line: Column | str) -> Column:
-    """Number of tokens in a line, without materialising one row per token."""
-    return F.size(tokens(line)).cast("bigint")
+    """Number of tokens in a line, without materialising one row per token.
+
+    A null line has no tokens, whichever way the session reports the size of
+    a null array.
+    """
+    return F.greatest(F.size(tokens(line)), F.lit(0)).cast("bigint")
 
 
 def fold_case(line: Column | str, case_sensitive: bool = True) -> Column:
