@@ -50,13 +50,23 @@ def decode_envelope(value: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> C
     return F.from_json(value, parse_schema(fields), JSON_OPTIONS)
 
 
-def is_malformed(decoded: Column) -> Column:
+# The decoder stops after the first JSON value and ignores what follows, so
+# a valid envelope must also end with its closing brace (JSON whitespace after
+# it is allowed). This rejects text such as '{...} x'; a stray closing brace
+# or a second object glued on would still pass.
+_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+_ENDS_AS_ARRAY = r"\][ \t\n\r]*$"
+
+
+def is_malformed(decoded: Column, value: Column | None = None) -> Column:
     """A line is malformed when it did not decode to one envelope object.
 
     Covers empty and blank lines (null struct), truncated text, ``null``,
-    arrays, scalars and a ``param`` that is not an object.
+    arrays, scalars and a ``param`` that is not an object; given the raw
+    ``value``, also text trailing after the object.
     """
-    return decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
+    bad = decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
+    return bad if value is None else bad | ~value.rlike(_ENDS_AS_OBJECT)
 
 
 def envelope_columns(decoded: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> list[Column]:
@@ -80,7 +90,8 @@ def data_items(param: Column) -> Column:
     Strings stay text, numbers keep their digits, objects and arrays become
     compact JSON, JSON null is null. Null when DATA is absent, null or not an array.
     """
-    return F.from_json(data_raw(param), DATA_ITEMS_TYPE)
+    raw = data_raw(param)
+    return F.when(raw.rlike(_ENDS_AS_ARRAY), F.from_json(raw, DATA_ITEMS_TYPE))
 
 
 def is_bad_payload(param: Column) -> Column:

@@ -31,7 +31,7 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select("*", decoded.alias("_env")).select(
         *[F.col(c) for c in lines.columns],
         *ev.envelope_columns(F.col("_env")),
-        ev.is_malformed(F.col("_env")).alias("malformed"),
+        ev.is_malformed(F.col("_env"), F.col(value)).alias("malformed"),
     )
 
 
@@ -60,7 +60,7 @@ def parse_click_events(
     events = click_events(lines, value, keep)
     cols = list(dict.fromkeys([*quarantine_keep, value]))
     decoded = lines.select(*cols, ev.decode_envelope(F.col(value), fields=()).alias("_env"))
-    quarantine = emit_where(decoded, ev.is_malformed(F.col("_env")), [F.col(c) for c in cols])
+    quarantine = emit_where(decoded, ev.is_malformed(F.col("_env"), F.col(value)), [F.col(c) for c in cols])
     return Decoded(events, quarantine)
 
 
@@ -80,9 +80,9 @@ def click_events(
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    decoded = lines.select(*keep, ev.decode_envelope(F.col(value), fields).alias("_env"))
+    decoded = lines.select(*keep, F.col(value).alias("_raw"), ev.decode_envelope(F.col(value), fields).alias("_env"))
     env = F.col("_env")
-    keep_row = ~ev.is_malformed(env)
+    keep_row = ~ev.is_malformed(env, F.col("_raw"))
     if on_error == "fail":
         where = F.lit("malformed click line")
         if keep:
@@ -275,8 +275,8 @@ def param_key_frequencies(events: DataFrame) -> DataFrame:
 
 def malformed_line_counts_by_file(lines: DataFrame, value: str = "value") -> DataFrame:
     """Per file: lines and malformed lines."""
-    flagged = lines.select("file_name", ev.decode_envelope(F.col(value), fields=()).alias("_env")).select(
-        "file_name", ev.is_malformed(F.col("_env")).alias("malformed")
+    flagged = lines.select("file_name", value, ev.decode_envelope(F.col(value), fields=()).alias("_env")).select(
+        "file_name", ev.is_malformed(F.col("_env"), F.col(value)).alias("malformed")
     )
     return flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),

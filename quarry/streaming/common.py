@@ -21,7 +21,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with the 12 envelope fields and a ``malformed`` flag (null values are malformed)."""
     decoded = ev.decode_envelope(F.col("value"))
     return messages.select("*", decoded.alias("_env")).select(
-        *messages.columns, *ev.envelope_columns(F.col("_env")), ev.is_malformed(F.col("_env")).alias("malformed")
+        *messages.columns,
+        *ev.envelope_columns(F.col("_env")),
+        ev.is_malformed(F.col("_env"), F.col("value")).alias("malformed"),
     )
 
 
@@ -34,7 +36,9 @@ def message_events(messages: DataFrame, fields: Sequence[str] = ev.ENVELOPE_FIEL
     decoded = messages.select(*messages.columns, ev.decode_envelope(F.col("value"), fields).alias("_env"))
     env = F.col("_env")
     return emit_where(
-        decoded, ~ev.is_malformed(env), [*[F.col(c) for c in messages.columns], *ev.envelope_columns(env, fields)]
+        decoded,
+        ~ev.is_malformed(env, F.col("value")),
+        [*[F.col(c) for c in messages.columns], *ev.envelope_columns(env, fields)],
     )
 
 
