@@ -57,3 +57,26 @@ def test_run_history_and_replays_on_small_records(spark):
     assert replays == [("q", 1, 2, 20, 25)]
     summary = ops.delay_summary(df).collect()[0]
     assert (summary.n_batches, summary.max_total_ms, summary.n_input_rows) == (4, 11, 85)
+
+
+def test_progress_json_with_an_idle_trigger(spark, scratch):
+    import json
+    import os
+
+    # Progress records made up for the test: one busy trigger and one idle trigger without addBatch.
+    busy = {"id": "q1", "runId": "r1", "name": None, "timestamp": "2026-03-01T00:00:01.000Z", "batchId": 0,
+            "numInputRows": 5, "durationMs": {"addBatch": 40, "triggerExecution": 55},
+            "sources": [{"startOffset": None, "endOffset": {"t": {"0": 5}}}]}
+    idle = {"id": "q1", "runId": "r1", "name": None, "timestamp": "2026-03-01T00:00:02.000Z", "batchId": 1,
+            "numInputRows": 0, "durationMs": {"latestOffset": 2, "triggerExecution": 2}, "sources": []}
+    path = os.path.join(scratch, "progress")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w") as fh:
+        fh.write(json.dumps(busy) + "\n" + json.dumps(idle) + "\n")
+    progress = ops.read_progress_json(spark, path)
+    report = ops.delay_report(progress).collect()
+    assert [(r.batch_id, r.total_ms, r.processing_ms) for r in report] == [(0, 55, 40)]
+    history = ops.run_history(progress).collect()[0]
+    assert (history.n_batches, history.n_idle, history.first_batch_id, history.last_batch_id) == (1, 1, 0, 0)
+    end = [r.end_offset for r in progress.orderBy("batch_id").collect()]
+    assert json.loads(end[0]) == {"t": {"0": 5}}
