@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from quarry.llm import exact_dedup as dedup
 from quarry.llm import mixing
 from quarry.llm.byte_bpe import encode_texts
+from quarry.llm.quality import score_quality
 from quarry.llm.token_counts import count_tokens
+from quarry.llm.toxicity import score_toxicity
 from quarry.llm.vector_links import link_vectors
 from quarry.session import fresh_dir, read_table
 
@@ -60,3 +62,13 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings of one label with cosine similarity of at least 0.98."""
     return link_vectors(read_table(spark, folder, "embeddings", spread=True), 0.98)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from 0 to 1, learned from the labelled ones."""
+    return score_quality(read_table(spark, folder, "documents", spread=True), read_table(spark, folder, "labels"), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document from 0 to 1, learned from the labelled ones."""
+    return score_toxicity(read_table(spark, folder, "documents", spread=True), read_table(spark, folder, "labels"), 0.5)

@@ -84,11 +84,10 @@ def text_buffers(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[i
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of its first word (and the total)."""
-    inside = ~IS_SPACE[data]
+def run_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true bytes, none crossing texts, and each text's first run (and the total)."""
     begins, stops = inside.copy(), inside.copy()
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    cuts = offsets[(offsets > 0) & (offsets < len(inside))]
     begins[1:] &= ~inside[:-1]
     begins[cuts] = inside[cuts]
     stops[:-1] &= ~inside[1:]
@@ -97,6 +96,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the number of its first word (and the total)."""
+    return run_bounds(~IS_SPACE[data], offsets)
+
+
 #: Shingle hashes keep this many bits, so that a text's number fits above them in one sort key.
 SHINGLE_BITS = 48
 
