@@ -16,18 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left out.
 
     In each round every node moves to its neighbour (or itself) of least
-    priority, priorities being random and new each time, and the edges are
-    redrawn between the places reached. That shrinks the graph by a constant
-    factor on average whatever its shape, so long chains take few rounds too.
-    Rounds are written out, and no node's neighbours are ever gathered.
+    priority, and the edges are redrawn between the places reached. Two such
+    rounds turn any star into one node. Priorities are the nodes' own order at
+    first and random ones, new for every two rounds, later; so long chains
+    shrink by a constant factor on average, too. Rounds are written out, and no
+    node's neighbours are ever gathered.
     """
     edges = store(edges.select("a", "b").where("a != b").distinct(), "graph_edges")
     moves: list[DataFrame] = []
     while not edges.isEmpty():
-        priority = lambda node: F.xxhash64(F.lit(len(moves)), node)
+        turn = len(moves) // 2
+        priority = lambda node: F.struct((F.xxhash64(F.lit(turn), node) if turn else F.lit(0)).alias("drawn"), node.alias("node"))
         ends = edges.union(edges.select("b", "a"))
-        best = ends.groupBy("a").agg(F.min(F.struct(priority(F.col("b")).alias("priority"), "b")).alias("best"))
-        place = F.when(F.col("best.priority") < priority(F.col("a")), F.col("best.b")).otherwise(F.col("a"))
+        best = ends.groupBy("a").agg(F.min(priority(F.col("b"))).alias("best"))
+        place = F.when(F.col("best") < priority(F.col("a")), F.col("best.node")).otherwise(F.col("a"))
         move = store(best.select(F.col("a").alias("node"), place.alias("place")), "graph_moves")
         moved = edges
         for end in ("a", "b"):
@@ -44,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     places = moves.pop()
     while moves:
         later = places.select(F.col("node").alias("place"), F.col("place").alias("last"))
-        places = store(moves.pop().join(later, "place", "left").select("node", F.coalesce("last", "place").alias("place")), "graph_places")
+        places = moves.pop().join(later, "place", "left").select("node", F.coalesce("last", "place").alias("place"))
+    places = store(places, "graph_places")
     smallest = places.groupBy("place").agg(F.min("node").alias("component"))
     return places.join(smallest, "place").select("node", "component")
