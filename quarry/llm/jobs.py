@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup as dedup
-from quarry.llm import mixing
+from quarry.llm import mixing, secret_scan
 from quarry.llm.byte_bpe import encode_texts
 from quarry.llm.quality import score_quality
+from quarry.llm.repeated_text import remove_repeats
+from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.vector_links import link_vectors
@@ -72,3 +74,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document from 0 to 1, learned from the labelled ones."""
     return score_toxicity(read_table(spark, folder, "documents", spread=True), read_table(spark, folder, "labels"), 0.5)
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85."""
+    return near_duplicates(read_table(spark, folder, "documents", spread=True), 4, 85)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and where all lie."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents", spread=True))
+    kinds = F.lit(list(secret_scan.KINDS))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that 400-byte strings found elsewhere cover, and a digest of the rest."""
+    found = remove_repeats(read_table(spark, folder, "documents", spread=True), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
