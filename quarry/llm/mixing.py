@@ -166,7 +166,7 @@ def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     words = lambda: F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     begin, end = F.col("_part_from"), F.col("_part_to")
     between = lambda: F.array_join(F.slice(words(), begin + 1, end - begin), "")
-    around = lambda: F.concat(F.array_join(F.slice(words(), begin + 1, F.col("_size").cast("int") - begin), ""), F.array_join(F.slice(words(), F.lit(1), end), ""))
+    around = lambda: F.concat_ws(" ", F.array_join(F.slice(words(), begin + 1, F.col("_size").cast("int") - begin), ""), F.array_join(F.slice(words(), F.lit(1), end), ""))
     size = F.col("_size")
     part = (
         F.when((begin == 0) & (end == size), F.col("text"))
