@@ -97,7 +97,10 @@ def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
                 for text in np.flatnonzero(rare[bounds[1:]] - rare[bounds[:-1]] < wanted):
                     own = slice(bounds[text], bounds[text + 1])
                     taken[own][np.argsort(rank[own], kind="stable")[: wanted[text]]] = True
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[taken]), pa.array(np.repeat(signatures, n)[taken])], ["shingle", "signature"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tokens[taken]), pa.array(np.repeat(signatures, n)[taken]), pa.array(np.repeat(n, n)[taken])],
+                    ["shingle", "signature", "n_shingles"],
+                )
 
     return prefixes
 
@@ -202,9 +205,15 @@ def near_duplicates(
     rows = described.where("shingle is null").select("doc_id", "n_shingles", "signature")
     groups = rows.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
 
-    prefixes = text.select("text").mapInArrow(_prefixes(n_words, least, common), "shingle bigint, signature bigint")
-    holders = Window.partitionBy("shingle").orderBy("signature")
-    meeting = prefixes.select(F.first("signature").over(holders).alias("a"), F.col("signature").alias("b"))
+    # Similar sets are of similar size, as are all between them: the holders of a shingle, by size,
+    # fall into runs without a leap, and each meets the first of its run.
+    prefixes = text.select("text").mapInArrow(_prefixes(n_words, least, common), "shingle bigint, signature bigint, n_shingles bigint")
+    holders = Window.partitionBy("shingle").orderBy("n_shingles", "signature")
+    smaller = F.lag("n_shingles").over(holders)
+    leap = smaller.isNull() | (100 * smaller < least * F.col("n_shingles"))
+    meeting = prefixes.withColumn("first", F.when(leap, F.col("signature"))).select(
+        F.last("first", ignorenulls=True).over(holders.rowsBetween(Window.unboundedPreceding, 0)).alias("a"), F.col("signature").alias("b")
+    )
     clusters = connected_components(meeting).select(F.col("node").alias("signature"), F.col("component").alias("cluster"))
     members = store(groups.join(clusters, "signature"), "shingle_clusters")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / group_shingles).cast("int").alias("blocks"))
