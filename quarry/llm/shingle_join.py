@@ -10,6 +10,7 @@ that hold a shingle are merged if short, and probed by binary search if long
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -69,7 +70,11 @@ def _describe(n_words: int) -> Callable:
 
 
 def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
-    """The shingles of each distinct set that any set similar to it must share one of."""
+    """The shingles of each distinct set that any set similar to it must share one of.
+
+    Each comes with its reach: the largest set that can be similar if this is
+    the first shingle both share, as only those from it on are left to share.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_value = np.argsort(common)
@@ -96,10 +101,14 @@ def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
                 taken = (rank == 0) & (position < np.repeat(wanted, n))
                 for text in np.flatnonzero(rare[bounds[1:]] - rare[bounds[:-1]] < wanted):
                     own = slice(bounds[text], bounds[text + 1])
-                    taken[own][np.argsort(rank[own], kind="stable")[: wanted[text]]] = True
+                    first = np.argsort(rank[own], kind="stable")[: wanted[text]]
+                    taken[own][first] = True
+                    position[own][first] = np.arange(wanted[text])
+                size = np.repeat(n, n)
+                reach = (size - position) * (100 + least) // least - size
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[taken]), pa.array(np.repeat(signatures, n)[taken]), pa.array(np.repeat(n, n)[taken])],
-                    ["shingle", "signature", "n_shingles"],
+                    [pa.array(tokens[taken]), pa.array(np.repeat(signatures, n)[taken]), pa.array(size[taken]), pa.array(reach[taken])],
+                    ["shingle", "signature", "n_shingles", "reach"],
                 )
 
     return prefixes
@@ -108,13 +117,14 @@ def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
 def _sets(n_words: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_buffers(batch.column(2)):
+            for row, data, offsets in text_buffers(batch.column(4)):
                 tokens, bounds = shingle_hashes(data, offsets, n_words)
-                right = np.flatnonzero(_signatures(tokens, bounds) == batch.column(1).to_numpy()[row : row + len(bounds) - 1])
+                right = np.flatnonzero(_signatures(tokens, bounds) == batch.column(3).to_numpy()[row : row + len(bounds) - 1])
                 members = [tokens[bounds[k] : bounds[k + 1]].tobytes() for k in right]
                 rows = pa.array(row + right)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(members, pa.binary())], ["cluster", "signature", "members"]
+                    [*(batch.column(k).take(rows) for k in range(4)), pa.array(members, pa.binary())],
+                    ["cluster", "band", "blocks", "signature", "members"],
                 )
 
     return sets
@@ -166,9 +176,9 @@ def similar_sets(sets: list[np.ndarray], least: int) -> list[tuple[int, int]]:
 
 def _search(least: int) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, 3):
-            signatures = group.column(3).to_numpy()
-            pairs = similar_sets([np.frombuffer(m, np.uint64) for m in group.column(4).to_pylist()], least) if len(signatures) > 1 else []
+        for group in sorted_groups(batches, 4):
+            signatures = group.column(4).to_numpy()
+            pairs = similar_sets([np.frombuffer(m, np.uint64) for m in group.column(5).to_pylist()], least) if len(signatures) > 1 else []
             if pairs:
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_arrays([pa.array(signatures[a]), pa.array(signatures[b])], ["a", "b"])
@@ -190,9 +200,9 @@ def near_duplicates(
     Common shingles are counted over all documents. The ``most_common`` of them
     are sent to all tasks to come last in the order of shingles; that list only
     saves work, so its size does not change the result. A cluster of more than
-    ``group_shingles`` shingles is split into blocks, of which each two are
-    searched together. Sets are told apart by 64-bit hashes, which suits some
-    billions of distinct texts.
+    ``group_shingles`` shingles is searched by bands of similar size; a band
+    still larger is split into blocks, of which each two are searched together.
+    Sets are told apart by 64-bit hashes, which suits some billions of distinct texts.
     """
     text = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = store(
@@ -205,29 +215,34 @@ def near_duplicates(
     rows = described.where("shingle is null").select("doc_id", "n_shingles", "signature")
     groups = rows.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
 
-    # Similar sets are of similar size, as are all between them: the holders of a shingle, by size,
-    # fall into runs without a leap, and each meets the first of its run.
-    prefixes = text.select("text").mapInArrow(_prefixes(n_words, least, common), "shingle bigint, signature bigint, n_shingles bigint")
+    # The holders of a shingle, by size, fall into runs where none before reaches the next one's size,
+    # and each meets the first of its run.
+    prefixes = text.select("text").mapInArrow(_prefixes(n_words, least, common), "shingle bigint, signature bigint, n_shingles bigint, reach bigint")
     holders = Window.partitionBy("shingle").orderBy("n_shingles", "signature")
-    smaller = F.lag("n_shingles").over(holders)
-    leap = smaller.isNull() | (100 * smaller < least * F.col("n_shingles"))
+    reached = F.max("reach").over(holders.rowsBetween(Window.unboundedPreceding, -1))
+    leap = reached.isNull() | (reached < F.col("n_shingles"))
     meeting = prefixes.withColumn("first", F.when(leap, F.col("signature"))).select(
         F.last("first", ignorenulls=True).over(holders.rowsBetween(Window.unboundedPreceding, 0)).alias("a"), F.col("signature").alias("b")
     )
     clusters = connected_components(meeting).select(F.col("node").alias("signature"), F.col("component").alias("cluster"))
     members = store(groups.join(clusters, "signature"), "shingle_clusters")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / group_shingles).cast("int").alias("blocks"))
-
-    wanted = members.select(F.col("first_id").alias("doc_id"), "cluster", "signature")
-    sets = text.join(wanted, "doc_id").select("cluster", "signature", "text").mapInArrow(
-        _sets(n_words), "cluster bigint, signature bigint, members binary"
+    large = members.groupBy("cluster").agg((F.sum("n_shingles") > group_shingles).alias("large"))
+    # Similar sets lie in the same band or in neighbours; the margin covers rounding.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / least) + 0.001)).cast("int")
+    bands = F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0)))
+    banded = members.join(large, "cluster").withColumn("band", F.explode(bands))
+    blocks = banded.groupBy("cluster", "band").agg(F.ceil(F.sum("n_shingles") / group_shingles).cast("int").alias("blocks"))
+
+    wanted = banded.join(blocks, ["cluster", "band"]).select(F.col("first_id").alias("doc_id"), "cluster", "band", "blocks", "signature")
+    sets = text.join(wanted, "doc_id").select("cluster", "band", "blocks", "signature", "text").mapInArrow(
+        _sets(n_words), "cluster bigint, band int, blocks int, signature bigint, members binary"
     )
     own = F.pmod(F.xxhash64("signature"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     links = (
-        sets.join(blocks, "cluster").select("cluster", own.alias("own"), other.alias("other"), "signature", "members")
-        .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "signature", "members")
-        .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+        sets.select("cluster", "band", own.alias("own"), other.alias("other"), "signature", "members")
+        .select("cluster", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "signature", "members")
+        .repartition("cluster", "band", "low", "high").sortWithinPartitions("cluster", "band", "low", "high")
         .mapInArrow(_search(least), "a bigint, b bigint")
     )
     linked = connected_components(links)
