@@ -11,7 +11,7 @@ emits for each trigger into this shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,3 +163,30 @@ def replayed_batches(progress: DataFrame) -> DataFrame:
         )
         .where(F.col("n_runs") >= 2)
     )
+
+
+def delay_alarms(progress: DataFrame, threshold_ms: int = 20_000) -> DataFrame:
+    """One row per unbroken run of batches whose total delay exceeds ``threshold_ms``.
+
+    Records of one batch count once, with their greatest delay. Idle triggers
+    and missing batch numbers do not end a run; a restart does.
+    """
+    total = F.col("duration_ms.trigger_execution")
+    batches = progress.where(~_is_idle()).groupBy("query_id", "run_id", "batch_id").agg(
+        F.max(total).alias("total_ms"), F.max("logged_at").alias("logged_at")
+    )
+    slow = F.coalesce(F.col("total_ms") > threshold_ms, F.lit(False))
+    in_order = Window.partitionBy("query_id", "run_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        batches.withColumn("slow", slow).withColumn("on_time_before", F.count_if(~F.col("slow")).over(in_order))
+        .where("slow").groupBy("query_id", "run_id", "on_time_before")
+        .agg(
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
+            F.count(F.lit(1)).alias("n_batches"),
+            F.max("total_ms").alias("max_total_ms"),
+            F.min_by("logged_at", "batch_id").alias("first_logged_at"),
+            F.max_by("logged_at", "batch_id").alias("last_logged_at"),
+        )
+        .drop("on_time_before")
+    )

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_line, token_count, tokens
+from quarry.session import store
 
 
 def tokenize(lines: DataFrame, column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -104,3 +105,24 @@ def line_counts_by_file(lines: DataFrame, path: str = "path", column: str = "val
         F.count(F.when(n == 0, F.lit(1))).alias("n_blank"),
         F.sum(n).cast("bigint").alias("n_tokens"),
     )
+
+
+def file_keywords(lines: DataFrame, patterns: Sequence[str], most: int = 10) -> DataFrame:
+    """``path, rank, word, n, score``: words frequent in a file and rare in the others.
+
+    The score is ``n * ln(files / files with the word)``, rounded to 6 decimals;
+    ties go to the lesser word, and words of every file are left out. Lines are
+    cleaned once: the counts per file are stored, then read for both factors.
+    """
+    cleaned = lines.select("path", tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
+    words = cleaned.select("path", F.explode_outer("_tokens").alias("word")).where(F.col("word").isNotNull())
+    counts = store(count_words(words, by=["path"]), "file_words")
+    files = lines.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files_with"))
+    score = F.round(F.col("n") * F.log(F.lit(files) / F.col("files_with")), 6)
+    order = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(spread, "word").withColumn("score", score).where("score > 0")
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+        .select("path", "rank", "word", "n", "score")
+    )

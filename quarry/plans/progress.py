@@ -35,6 +35,11 @@ def stream_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return ops.replayed_batches(read_table(spark, folder, PROGRESS))
 
 
+def stream_delay_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of batches that took over 20 seconds."""
+    return ops.delay_alarms(read_table(spark, folder, PROGRESS))
+
+
 _BUSY = "WITH busy AS (SELECT * FROM (SELECT DISTINCT * FROM progress_log) WHERE duration_ms.add_batch IS NOT NULL)\n"
 
 STREAM_DELAY_REPORT_SQL = _BUSY + r"""

@@ -110,6 +110,12 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_distinct_words(read_table(spark, folder, LINES, spread=True))
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most characteristic words of each file, after lower-casing and skip-pattern deletion."""
+    patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
+    return ops.file_keywords(read_table(spark, folder, LINES, spread=True), patterns)
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM corpus_lines)
