@@ -16,7 +16,7 @@ from quarry.operators.progress import delay_report, read_progress_json
 from quarry.session import fresh_dir, table_path
 from quarry.sources.messages import MESSAGE_SCHEMA, file_message_stream
 from quarry.streaming import AVAILABLE_NOW
-from quarry.streaming import audit, counts, ingest
+from quarry.streaming import audit, counts, ingest, payments
 from quarry.streaming.common import finish
 from quarry.streaming.progress import ProgressRecorder, save_progress
 
@@ -159,6 +159,13 @@ def stream_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ingest.BAD_PAYLOAD_SCHEMA).parquet(f"{work}/table")
 
 
+def stream_revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per app key and hour of payment, each payment counted once."""
+    work = fresh_dir(spark, "stream_revenue_by_hour")
+    finish(payments.start_payments(_messages(spark, folder), f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
+    return payments.revenue_by_hour(spark, f"{work}/table")
+
+
 STREAM_LAND_MESSAGES_SQL = 'SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages'
 
 STREAM_DEDUP_INGEST_SQL = 'SELECT DISTINCT topic, partition, "offset", key, value, timestamp FROM topic_messages'
