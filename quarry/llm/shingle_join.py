@@ -1,11 +1,12 @@
 """Near-duplicate texts by an exact Jaccard join of word shingles.
 
-Two sets that overlap enough share a shingle among a few of each, taken in any
-order that all sets follow (prefix filter); rare shingles first keeps common
-passages out of it. Texts connected by such shingles form small clusters, and
-each cluster is searched exactly by T-occurrence search: the lists of the texts
-that hold a shingle are merged if short, and probed by binary search if long
-(DivideSkip), to find the texts that occur in enough of them.
+Sets that overlap enough differ in few shingles. So when both are cut into
+somewhat more parts than that, by value, some part is equal in both; unrelated
+texts seldom have an equal part, however many there are. Texts connected by
+equal parts form small clusters, and each cluster is searched exactly by
+T-occurrence search: the lists of the texts that hold a shingle are merged if
+short, and probed by binary search if long (DivideSkip), to find the texts that
+occur in enough of them.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.groups import sorted_groups
-from quarry.llm.textarrays import mix, shingle_hashes, text_buffers
+from quarry.llm.textarrays import SHINGLE_BITS, mix, shingle_hashes, text_buffers
 from quarry.operators.graph import connected_components
 from quarry.session import store
 
 #: Cost of a step of a binary search against merging one entry; more of it leaves fewer lists to probe.
 PROBE_COST = 0.3
 
+#: Parts of a set for each shingle in which similar sets can differ; more give surer matches and shorter parts.
+PARTS = 1.25
+
 #: Occurrences in a task's texts from which a shingle is counted as common.
 COMMON = 3
 
@@ -69,14 +73,60 @@ def _describe(n_words: int) -> Callable:
     return describe
 
 
-def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
-    """The shingles of each distinct set that any set similar to it must share one of.
+def _prefix(rank: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Marks the first ``wanted`` shingles of each set: those without a rank in stored order, then by rank."""
+    n = np.diff(bounds)
+    rare = np.concatenate([[0], np.cumsum(rank == 0)])
+    taken = (rank == 0) & (rare[:-1] - np.repeat(rare[bounds[:-1]], n) < np.repeat(wanted, n))
+    for text in np.flatnonzero(rare[bounds[1:]] - rare[bounds[:-1]] < wanted):
+        own = slice(bounds[text], bounds[text + 1])
+        taken[own][np.argsort(rank[own], kind="stable")[: wanted[text]]] = True
+    return taken
 
-    Each comes with its reach: the largest set that can be similar if this is
-    the first shingle both share, as only those from it on are left to share.
-    """
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_keys(tokens: np.ndarray, bounds: np.ndarray, rank: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of sets, of which any two similar sets share one, and the number of the set that each belongs to.
+
+    Sets of 2**k to 2**(k+1) - 1 shingles are cut into the same number of parts
+    by value. Similar sets differ in few shingles, so most parts are equal in
+    both; one with at least two rare shingles is seldom equal by chance. A set
+    with too few such parts to be sure of a match also gives the shingles of
+    its prefix. Sets within reach of the next sizes give keys of those, too.
+    """
+    n = np.diff(bounds)
+    apart = lambda sizes: sizes * (100 - least) // (100 + least)  # most differences of similar sets of these sizes together
+    wanted = np.where(n > 0, n - -(-n * least // 100) + 1, 0)
+    prefix = None
+    level = np.frexp(np.maximum(n, 1).astype(float))[1].astype(np.int64)
+    mixed = mix(tokens)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
+    rare = np.concatenate([[0], np.cumsum(rank == 0)])
+    owner = np.repeat(np.arange(len(n)), n)
+    for up in (0, 1):
+        top = (1 << (level + up)) - 1
+        partner = n * 100 // least
+        inside = (n > 0) & ((partner >= 1 << level) if up else True)
+        parts = (PARTS * apart(2 * top)).astype(np.uint64) + np.uint64(1)
+        part = (tokens >> np.uint64(SHINGLE_BITS - 32)) * parts[owner] >> np.uint64(32)
+        cut = np.ones(len(tokens), bool)
+        cut[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
+        begin = np.flatnonzero(cut)
+        end = np.append(begin[1:], len(tokens))
+        good = (rare[end] - rare[begin] >= 2) & inside[owner[begin]]
+        begin, end = begin[good], end[good]
+        size_key = (level + up).astype(np.uint64) << np.uint64(1)
+        yield mix(sums[end] - sums[begin] + size_key[owner[begin]]), owner[begin]
+        unsure = inside & (np.bincount(owner[begin], minlength=len(n)) <= apart(n + np.minimum(partner, top)))
+        if unsure.any():
+            prefix = _prefix(rank, bounds, wanted) if prefix is None else prefix
+            own = np.flatnonzero(prefix & unsure[owner])
+            yield mix(mixed[own] + size_key[owner[own]] + np.uint64(1)), owner[own]
+
+
+def _keys(n_words: int, least: int, common: np.ndarray) -> Callable:
+    """The keys of each distinct set with its signature; ``common`` lists common shingles, the commonest last."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_value = np.argsort(common)
         values = common[by_value]
         maybe = np.zeros(1 << 22, bool)  # most shingles are ruled out by their last bits
@@ -85,33 +135,22 @@ def _prefixes(n_words: int, least: int, common: np.ndarray) -> Callable:
         for batch in batches:
             for _, data, offsets in text_buffers(batch.column(0)):
                 tokens, bounds = shingle_hashes(data, offsets, n_words)
-                tokens, n = tokens.astype(np.int64), np.diff(bounds)
-                signatures = _signatures(tokens.astype(np.uint64), bounds)
+                signatures = _signatures(tokens, bounds)
                 fresh = np.array([s not in seen and not seen.add(s) for s in signatures.tolist()], bool)
                 if len(seen) > 2_000_000:
                     seen.clear()
-                wanted = np.where(fresh & (n > 0), n - -(-n * least // 100) + 1, 0)
-                often = np.flatnonzero(maybe[tokens & ((1 << 22) - 1)])
-                place = np.minimum(np.searchsorted(values, tokens[often]), max(0, len(values) - 1))
+                n = np.diff(bounds)
+                tokens, bounds, signatures = tokens[np.repeat(fresh, n)], np.append(0, np.cumsum(n[fresh])), signatures[fresh]
                 rank = np.zeros(len(tokens), np.int64)
                 if len(values):
-                    rank[often] = np.where(values[place] == tokens[often], by_value[place] + 1, 0)
-                rare = np.concatenate([[0], np.cumsum(rank == 0)])
-                position = rare[:-1] - np.repeat(rare[bounds[:-1]], n)
-                taken = (rank == 0) & (position < np.repeat(wanted, n))
-                for text in np.flatnonzero(rare[bounds[1:]] - rare[bounds[:-1]] < wanted):
-                    own = slice(bounds[text], bounds[text + 1])
-                    first = np.argsort(rank[own], kind="stable")[: wanted[text]]
-                    taken[own][first] = True
-                    position[own][first] = np.arange(wanted[text])
-                size = np.repeat(n, n)
-                reach = (size - position) * (100 + least) // least - size
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[taken]), pa.array(np.repeat(signatures, n)[taken]), pa.array(size[taken]), pa.array(reach[taken])],
-                    ["shingle", "signature", "n_shingles", "reach"],
-                )
+                    often = np.flatnonzero(maybe[(tokens & np.uint64((1 << 22) - 1)).astype(np.int64)])
+                    found = tokens[often].astype(np.int64)
+                    place = np.minimum(np.searchsorted(values, found), len(values) - 1)
+                    rank[often] = np.where(values[place] == found, by_value[place] + 1, 0)
+                for key, owner in _set_keys(tokens, bounds, rank, least):
+                    yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(signatures[owner])], ["key", "signature"])
 
-    return prefixes
+    return keys
 
 
 def _sets(n_words: int) -> Callable:
@@ -198,8 +237,8 @@ def near_duplicates(
     within reach). Repeated rows and copies are one set and cost one search.
 
     Common shingles are counted over all documents. The ``most_common`` of them
-    are sent to all tasks to come last in the order of shingles; that list only
-    saves work, so its size does not change the result. A cluster of more than
+    are sent to all tasks, so that texts do not meet by common passages alone;
+    that list only saves work, so its size does not change the result. A cluster of more than
     ``group_shingles`` shingles is searched by bands of similar size; a band
     still larger is split into blocks, of which each two are searched together.
     Sets are told apart by 64-bit hashes, which suits some billions of distinct texts.
@@ -215,15 +254,10 @@ def near_duplicates(
     rows = described.where("shingle is null").select("doc_id", "n_shingles", "signature")
     groups = rows.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
 
-    # The holders of a shingle, by size, fall into runs where none before reaches the next one's size,
-    # and each meets the first of its run.
-    prefixes = text.select("text").mapInArrow(_prefixes(n_words, least, common), "shingle bigint, signature bigint, n_shingles bigint, reach bigint")
-    holders = Window.partitionBy("shingle").orderBy("n_shingles", "signature")
-    reached = F.max("reach").over(holders.rowsBetween(Window.unboundedPreceding, -1))
-    leap = reached.isNull() | (reached < F.col("n_shingles"))
-    meeting = prefixes.withColumn("first", F.when(leap, F.col("signature"))).select(
-        F.last("first", ignorenulls=True).over(holders.rowsBetween(Window.unboundedPreceding, 0)).alias("a"), F.col("signature").alias("b")
-    )
+    # The holders of a key each meet the first of them.
+    keys = text.select("text").mapInArrow(_keys(n_words, least, common), "key bigint, signature bigint")
+    holders = Window.partitionBy("key").orderBy("signature").rowsBetween(Window.unboundedPreceding, 0)
+    meeting = keys.select(F.first("signature").over(holders).alias("a"), F.col("signature").alias("b"))
     clusters = connected_components(meeting).select(F.col("node").alias("signature"), F.col("component").alias("cluster"))
     members = store(groups.join(clusters, "signature"), "shingle_clusters")
     large = members.groupBy("cluster").agg((F.sum("n_shingles") > group_shingles).alias("large"))
