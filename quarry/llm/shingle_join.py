@@ -30,6 +30,9 @@ PROBE_COST = 0.3
 #: Parts of a set for each shingle in which similar sets can differ; more give surer matches and shorter parts.
 PARTS = 1.25
 
+#: Up to so many ids (about 100 MB in memory) are broadcast to pick texts; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 21
+
 #: Occurrences in a task's texts from which a shingle is counted as common.
 COMMON = 3
 
@@ -268,6 +271,8 @@ def near_duplicates(
     blocks = banded.groupBy("cluster", "band").agg(F.ceil(F.sum("n_shingles") / group_shingles).cast("int").alias("blocks"))
 
     wanted = banded.join(blocks, ["cluster", "band"]).select(F.col("first_id").alias("doc_id"), "cluster", "band", "blocks", "signature")
+    if members.count() <= BROADCAST_IDS:  # only texts in clusters are moved then
+        text = text.join(F.broadcast(members.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
     sets = text.join(wanted, "doc_id").select("cluster", "band", "blocks", "signature", "text").mapInArrow(
         _sets(n_words), "cluster bigint, band int, blocks int, signature bigint, members binary"
     )
