@@ -156,13 +156,16 @@ def _compare(length: int, block_bytes: int) -> Callable:
         )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
+        block, size, last = [], 0, None
         for group in sorted_groups(batches, 3):
-            block.append(group)
-            size += group.nbytes
-            if size >= block_bytes:
+            anchor = group["anchor"][0].as_py()
+            # Groups of one anchor have parts in common, which would count as repeats in one block.
+            if block and (size >= block_bytes or anchor == last):
                 yield from search(block)
                 block, size = [], 0
+            block.append(group)
+            size += group.nbytes
+            last = anchor
         if block:
             yield from search(block)
 
