@@ -125,12 +125,13 @@ def _join_cell(similarity: float) -> Callable:
                         links += linked @ part.column(5).to_numpy()[at : at + 2048]
                         small = linked[np.ix_(rows, columns)]
                         merged = _components(small, labels[rows])
-                        for old, new in {(o, n) for o, n in zip(labels[rows].tolist(), merged.tolist(), strict=True) if o != n}:
+                        moves = np.unique(np.stack([labels[rows], merged])[:, labels[rows] != merged], axis=1)
+                        for old, new in moves.T.tolist():
                             labels[labels == old] = new
+                        # A class can meet several others here but takes one label, so each meeting is a link too.
                         first = ids[rows[small.argmax(0)]]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(some[columns]), pa.array(first), pa.nulls(len(columns), pa.int64())], ["a", "b", "n_links"]
-                        )
+                        a, b = np.concatenate([some[columns], ids[moves[0]]]), np.concatenate([first, ids[moves[1]]])
+                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "n_links"])
         yield from finish(ids, links, labels)
 
     return join

@@ -1,10 +1,11 @@
 """Learned scores by held-out accuracy, and vector links against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import quality, toxicity
-from quarry.llm.vector_links import link_vectors
+from quarry.llm.vector_links import _join_cell, link_vectors
 from quarry.session import read_table
 
 
@@ -56,3 +57,22 @@ def test_vector_links_equal_all_pairs(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
     assert sorted(map(tuple, link_vectors(table, cell_rows=4).collect())) == want
     assert link_vectors(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_chains_stay_whole_over_many_batches(seed):
+    # Points along an arc, each within reach of its neighbours only, pass their cell a few at a time.
+    angles = np.random.default_rng(seed).permutation(60) * 0.1
+    units = [np.array([np.cos(a), np.sin(a)]).tobytes() for a in angles]
+
+    def batch(ids: range, home: bool) -> pa.RecordBatch:
+        n = len(ids)
+        columns = [pa.array(["x"] * n), *[pa.array([0] * n)] * 3, pa.array(ids, pa.int64()), pa.array([1] * n), pa.array([units[k] for k in ids]), pa.array([home] * n)]
+        return pa.RecordBatch.from_arrays(columns, list("abcdefgh"))
+
+    batches = [batch(range(60), True), *(batch(range(k, k + 12), False) for k in range(0, 60, 12))]
+    component = list(range(60))
+    for links in _join_cell(np.cos(0.15))(iter(batches)):
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True):
+            component = [component[a] if c == component[b] else c for c in component]
+    assert len(set(component)) == 1
