@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding by merge ranks, in Spark expressions.
 
-Each distinct word of the corpus is encoded once: a fold over its bytes merges
-the neighbouring pair of lowest rank until no pair has a rank. The ranks are a
-literal in the plan. The ids return to the texts by block and word (see
+Each distinct word of the corpus is encoded once. It is cut by the tokenizers'
+split pattern, and a fold over the bytes of each match merges the neighbouring
+pair of lowest rank until no pair has a rank. The ranks are a literal in the
+plan. The ids return to the texts by block and word (see
 ``words``), where they are laid out in order and decoded again by
 concatenating the pieces' bytes.
 
@@ -22,13 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import code_texts, unpack
+from quarry.llm.words import SPACE, code_texts, unpack
 
 #: Spark looks a key up in a map by going through it, so the ranks lie in this many small maps.
 RANK_MAPS = 4_096
 
 NO_RANK = 2_147_483_647
 
+#: The tokenizers' split pattern; merges never cross its matches.
+SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+    f"| ?[^{SPACE}\\p{{L}}\\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
+
 
 def read_ranks(definition: str) -> dict[bytes, int]:
     """Ranks of a rank file: a base64 piece and its rank on each line."""
@@ -56,12 +63,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Ids of a binary word: a fold that merges the leftmost pair of lowest rank, as often as it can.
+    """Ids of a binary word: for each match of ``SPLIT``, a fold that merges the leftmost pair of lowest rank, as often as it can.
 
     The state holds the pieces and the rank of each piece joined with its
     successor; a merge looks up only the two ranks next to the new piece.
     """
-    return bind(rank_maps(ranks), lambda maps: _fold(word, lambda piece: rank_of(maps, piece)))
+    matches = F.regexp_extract_all(F.decode(word, "UTF-8"), F.lit(SPLIT), F.lit(0))
+    encode = lambda maps: F.transform(matches, lambda match: _fold(F.encode(match, "UTF-8"), lambda piece: rank_of(maps, piece)))
+    return F.flatten(bind(rank_maps(ranks), encode))
 
 
 def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:

@@ -26,6 +26,7 @@ def texts() -> list[tuple[int, str | None]]:
     rows += [(110, rows[20][1]), (111, rows[20][1].replace(" ", "\n", 5)), (112, rows[25][1] + " end"), (113, "start " + rows[25][1])]
     rows += [(120 + k, prose(200 + k, 30) + " " + passage + " " + prose(300 + k, 10 * k)) for k in range(4)]
     rows += [(130, "De " * 900), (131, "naïve Ünï 中文 café don't  stop now 123abc\r\n  x y I'm"), (7, rows[7][1])]
+    rows += [(132, "'self'"), (133, "'street\n'tis u'string' 123'self x\t'memory \"'super\" ''reader don't're")]
     return rows
 
 
