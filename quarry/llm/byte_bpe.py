@@ -67,6 +67,8 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
 
     The state holds the pieces and the rank of each piece joined with its
     successor; a merge looks up only the two ranks next to the new piece.
+    Matches of any length are encoded whole, in time that grows with the
+    square of their length.
     """
     matches = F.regexp_extract_all(F.decode(word, "UTF-8"), F.lit(SPLIT), F.lit(0))
     encode = lambda maps: F.transform(matches, lambda match: _fold(F.encode(match, "UTF-8"), lambda piece: rank_of(maps, piece)))
@@ -76,16 +78,15 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
 def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
     none = F.lit([]).cast("array<int>")
     letters = F.split(F.decode(word, "ISO-8859-1"), "")
-    many = 1 << 20
 
     def merged(pieces: Column, pairs: Column, at: Column, piece: Column) -> Column:
         """The state with ``piece`` in place of the pieces at ``at`` (from 0) and after it."""
         return F.struct(
-            F.concat(F.slice(pieces, F.lit(1), at), F.array(piece), F.slice(pieces, at + 3, many)).alias("pieces"),
+            F.concat(F.slice(pieces, F.lit(1), at), F.array(piece), F.slice(pieces, at + 3, F.size(pieces))).alias("pieces"),
             F.concat(
                 F.when(at > 0, F.concat(F.slice(pairs, F.lit(1), at - 1), F.array(rank(F.concat(F.get(pieces, at - 1), piece))))).otherwise(none),
                 F.when(at + 1 < F.size(pairs), F.array(rank(F.concat(piece, F.get(pieces, at + 2))))).otherwise(none),
-                F.slice(pairs, at + 3, many),
+                F.slice(pairs, at + 3, F.size(pairs)),
             ).alias("pairs"),
         )
 
@@ -99,7 +100,7 @@ def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
 
     start = bind(letters, lambda pieces: F.struct(
         pieces.alias("pieces"),
-        F.transform(F.slice(pieces, 2, many), lambda piece, i: rank(F.concat(F.get(pieces, i), piece))).alias("pairs"),
+        F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda piece, i: rank(F.concat(F.get(pieces, i), piece))).alias("pairs"),
     ))
     steps = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
     return F.aggregate(steps, start, merge, lambda state: F.transform(state["pieces"], rank))
