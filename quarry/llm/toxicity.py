@@ -27,15 +27,17 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
-SEPARATORS = frozenset(" .-_*~'`,")
 REPLACED, REPEATED, SEPARATED = math.log(0.2), math.log(0.3), math.log(0.5)
 
 #: Bytes as the models see them: lower-case letters and bytes over 127, all else a boundary.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], dtype=np.uint8)
 IS_LOOKALIKE = np.isin(np.arange(256), list(b"0123456789@$!|+"))
 IS_SEPARATOR = np.isin(np.arange(256), list(b" .-_*~"))
-#: At least four letters, each set apart from the next.
-SPACED = re.compile(r"(?<!\w)(?:[^\W\d_][ .\-_*~]){3,20}[^\W\d_](?!\w)")
+#: At least four letters or look-alikes, each set apart from the next.
+SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~](?:[^\W_]|[@$!|+€])){3,40}(?!\w)")
+LONG_RUN = re.compile(r"(.)\1{2,}", re.DOTALL)
+#: What can't be part of a disguised letter, and the length in characters up to which words are restored.
+BETWEEN, WORD_LENGTH = re.compile(r"[^\w@$!|+€]+"), 30
 STEM_BYTES = 6
 
 
@@ -68,12 +70,13 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(1, keepdims=True))
 
 
-def restore(seen: str, model: np.ndarray) -> str:
+def restore(seen: str, model: np.ndarray, every: bool = False) -> str:
     """The likeliest original of a disguised word.
 
     States of the lattice are the last letter written; a character is kept,
     replaced by a letter that it resembles, dropped as a repetition of that
-    letter, or dropped as a separator.
+    letter, or dropped as a separator. With ``every``, each letter and
+    look-alike stands for a letter of its own.
     """
     best: dict[str, tuple[float, str]] = {" ": (0.0, "")}
     for sign in seen.lower():
@@ -81,9 +84,9 @@ def restore(seen: str, model: np.ndarray) -> str:
         step: dict[str, tuple[float, str]] = {}
         for last, (chance, text) in best.items():
             options = [(letter, chance + cost + _log_chance(last, letter, model), text + letter) for letter, cost in letters]
-            if any(letter == last for letter, _ in letters):
+            if not every and any(letter == last for letter, _ in letters):
                 options.append((last, chance + REPEATED, text))
-            if sign in SEPARATORS or not letters or sign in "!|+$@":
+            if not letters or not every and sign in "!|+$@":
                 options.append((last, chance + SEPARATED, text))
             for state, value, written in options:
                 if state not in step or value > step[state][0]:
@@ -92,31 +95,58 @@ def restore(seen: str, model: np.ndarray) -> str:
     return max((value + _log_chance(last, " ", model), text) for last, (value, text) in best.items())[1]
 
 
+def readings(seen: str, model: np.ndarray) -> str:
+    """The originals that a disguised word may have, set apart by blanks.
+
+    Repeated signs may be one letter or, as in ``f00l``, two.
+    """
+    double = LONG_RUN.sub(r"\1\1", seen.rstrip("!"))
+    return restore(seen, model) + " " + LONG_RUN.sub(r"\1\1", restore(double, model, every=True))
+
+
 def _log_chance(last: str, letter: str, model: np.ndarray) -> float:
     data = last.encode()[-1:] + letter.encode()
     return float(sum(model[a, b] for a, b in zip(data, data[1:])))
 
 
 def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
-    """Texts' numbers and the words that look disguised.
+    """Texts' numbers and the words that may be disguised.
 
-    These are words with a look-alike inside or before letters, or with a
-    letter three times in a row, and letters set apart one by one.
+    These are words that mix letters with look-alikes or repeat a letter, and
+    letters set apart one by one, also without a one-letter word before or
+    after them. Of words that stay long without their repetitions, the parts
+    between other signs are taken.
     """
-    folded = fold(data)
-    letter, alike, apart = folded != 32, IS_LOOKALIKE[data], IS_SEPARATOR[data]
-    text_of = lambda places: np.searchsorted(offsets, places, side="right") - 1
-    inside = np.flatnonzero(letter[:-2] & letter[2:] & alike[1:-1]) + 1
-    before = np.flatnonzero(alike[:-2] & letter[1:-1] & letter[2:])
-    triple = np.flatnonzero(letter[:-2] & (folded[:-2] == folded[1:-1]) & (folded[1:-1] == folded[2:]))
+    folded, alike, apart = fold(data), IS_LOOKALIKE[data], IS_SEPARATOR[data]
+    euro = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x82) & (data[2:] == 0xAC))
+    alike[euro[:, None] + np.arange(3)] = True
+    letter = (folded != 32) & ~alike
+    twice = np.zeros(len(data), bool)
+    twice[:-1] = letter[:-1] & (data[:-1] < 128) & (folded[:-1] == folded[1:])
+    twice[:-3] |= letter[:-3] & (data[:-3] >= 0xC3) & (folded[:-3] == folded[2:-1]) & (folded[1:-2] == folded[3:])
     starts, ends, _ = word_bounds(data, offsets)
-    words = np.unique(np.searchsorted(starts, np.concatenate([inside, before, triple]), side="right") - 1)
-    words = words[(ends[words] - starts[words] <= 30)] if len(words) else words
-    found = [(int(t), data[starts[w] : ends[w]].tobytes().decode("utf-8", "ignore")) for w, t in zip(words, text_of(starts[words]), strict=True)]
-    spread = np.flatnonzero(letter[:-6] & apart[1:-5] & letter[2:-4] & apart[3:-3] & letter[4:-2] & apart[5:-1] & letter[6:])
-    for text in np.unique(text_of(spread)):
-        whole = data[offsets[text] : offsets[text + 1]].tobytes().decode("utf-8", "ignore")
-        found += [(int(text), match[0]) for match in SPACED.finditer(whole)]
+
+    def holds(what: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(what)])
+        return sums[ends] > sums[starts]
+
+    text_of = lambda places: np.searchsorted(offsets, places, side="right") - 1
+    words = np.flatnonzero(holds(letter) & holds(alike) | holds(twice))
+    found = []
+    for text, start, end in zip(text_of(starts[words]).tolist(), starts[words].tolist(), ends[words].tolist(), strict=True):
+        word = data[start:end].tobytes().decode("utf-8", "ignore").lower()
+        if len(word) > WORD_LENGTH and len(word := LONG_RUN.sub(r"\1\1", word)) > WORD_LENGTH:
+            found += [(text, part) for part in BETWEEN.split(word) if 0 < len(part) <= WORD_LENGTH]
+        else:
+            found.append((text, word))
+    sign = letter | alike
+    spread = np.flatnonzero(sign[:-6] & apart[1:-5] & sign[2:-4] & apart[3:-3] & sign[4:-2] & apart[5:-1] & sign[6:])
+    for text in np.unique(text_of(spread)).tolist():
+        whole = data[offsets[text] : offsets[text + 1]].tobytes().decode("utf-8", "ignore").lower()
+        for match in SPACED.finditer(whole):
+            word = match[0][::2]
+            if any(map(str.isalpha, word)):
+                found += [(text, word), (text, word[1:]), (text, word[:-1])]
     return found
 
 
@@ -139,7 +169,7 @@ def restored_marks(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, mem
         return owner, marks
     if len(memo) > 200_000:
         memo.clear()
-    originals = [(memo.get(seen) or memo.setdefault(seen, restore(seen, model))).encode() for _, seen in hidden]
+    originals = [(memo.get(seen) or memo.setdefault(seen, readings(seen, model))).encode() for _, seen in hidden]
     bounds = np.concatenate([[0], np.cumsum([len(w) for w in originals])])
     at, more = word_marks(np.frombuffer(b"".join(originals), np.uint8), bounds)
     return np.concatenate([owner, np.array([t for t, _ in hidden])[at]]), np.concatenate([marks, more])

@@ -38,6 +38,21 @@ def test_disguised_words_are_restored():
         assert toxicity.restore(seen, model) == "grumblor"
 
 
+def test_heavily_disguised_words_are_found():
+    # Made-up rude words, and a model that has seen only them.
+    data = np.frombuffer(b" grumblor fropool brussy idimot " * 50, np.uint8).astype(int)
+    counts = np.full((256, 256), 0.1)
+    np.add.at(counts, (data[:-1], data[1:]), 1)
+    model = np.log(counts / counts.sum(1, keepdims=True))
+    marks = lambda text: set(toxicity.restored_marks(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), model, {})[1].tolist())
+    for plain, seen in {
+        "fropool": ["frop00l", "fr0p00l!"], "brussy": ["bru$$y", "bru$$$$y"], "idimot": ["1d1m0t", "i d 1 m o t", "see/any/longer/path/to/1d1m0t/here"],
+        "grumblor": ["grumbblor", "a g r u m b l o r", "g r u m b l o r a", "gr" + "u" * 40 + "mbl0r"],
+    }.items():
+        for text in seen:
+            assert marks(plain) & marks(f"so {text} it is") - marks("so it is"), text
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(12, 8))
