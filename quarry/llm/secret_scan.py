@@ -3,7 +3,8 @@
 Known forms are assignments to names such as ``password``, access keys and
 long hexadecimal numbers. Other long tokens are tested against the hypothesis
 that their characters are drawn at random from the alphabet of their encoding:
-by chi-squared tests of uniformity, a runs test and a serial-correlation test.
+by chi-squared tests of uniformity, a runs test, a serial-correlation test and
+a likelihood ratio against ordinary text, which tells short words apart.
 Ordinary words, paths and names fail it. Which tokens fail is decided for the
 whole corpus under false-discovery control, apart for each range of lengths,
 as short tokens give weaker evidence; those that don't fail are secrets.
@@ -41,6 +42,10 @@ ENCODINGS = [
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
      ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "+/-_"]),
 ]
+#: Shares of the letters a to z in ordinary text, in thousandths.
+LETTERS = [82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1]
+#: Kinds of ordinary tokens (words, names, capitals, numbers): shares of small letters, capitals, digits and signs.
+ORDINARY = [(0.97, 0.0, 0.0, 0.03), (0.8, 0.1, 0.05, 0.05), (0.0, 0.92, 0.03, 0.05), (0.0, 0.0, 0.9, 0.1)]
 #: Lengths at which a new range of the false-discovery control begins.
 LENGTHS = [20, 28, 40, 64]
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -58,6 +63,29 @@ def _chi_squared_tail(counts: np.ndarray, shares: np.ndarray) -> float:
     return _normal_tail(((value / freedom) ** (1 / 3) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom)))
 
 
+def _ordinary_shares() -> dict[str, np.ndarray]:
+    """Log-probability of each character in each kind of ordinary token."""
+    letters = (np.array(LETTERS) + 5) / (sum(LETTERS) + 5 * len(LETTERS))
+    groups = [(ENCODINGS[-1][2][1], letters), (ENCODINGS[-1][2][0], letters), ("0123456789", np.full(10, 0.1)), ("+/-_", np.full(4, 0.25))]
+    return {
+        sign: np.log([max(kind[k] * share, 1e-30) for kind in ORDINARY])
+        for k, (signs, shares) in enumerate(groups) for sign, share in zip(signs, shares, strict=True)
+    }
+
+
+ORDINARY_SHARES = _ordinary_shares()
+
+
+def _ordinary_tail(token: str, size: int) -> float:
+    """Bound on the chance that a random token over ``size`` characters is as likely as ordinary text as this one.
+
+    A likelihood ratio has mean 1 for random tokens, so it reaches x with a chance of at most 1 / x.
+    """
+    likely = np.sum([ORDINARY_SHARES[c] for c in token], axis=0)
+    ratio = len(token) * math.log(size) + float(np.logaddexp.reduce(likely)) - math.log(len(ORDINARY))
+    return math.exp(-min(max(ratio, 0.0), 600.0))
+
+
 def randomness(token: str) -> float:
     """Chance of a random string of the token's encoding looking at least as orderly (0 to 1)."""
     token = token.rstrip("=")
@@ -81,6 +109,7 @@ def randomness(token: str) -> float:
     centred = codes - codes.mean()
     serial = float(centred[1:] @ centred[:-1]) / max(1e-9, float(centred @ centred))
     chances.append(2 * _normal_tail(abs(serial * n + 1) / math.sqrt(n)))
+    chances.append(_ordinary_tail(token, len(alphabet)))
     return min(1.0, len(chances) * min(chances))
 
 
@@ -130,7 +159,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def find_secrets(docs: DataFrame, discovery_rate: float = 0.01, least_chance: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, discovery_rate: float = 0.01) -> DataFrame:
     """``doc_id, spans`` of every row of ``docs`` (``doc_id``, ``text``; null counts as empty).
 
     ``spans`` lists ``start, kind, end`` by start, in code points with the end
@@ -138,14 +167,13 @@ def find_secrets(docs: DataFrame, discovery_rate: float = 0.01, least_chance: fl
     known forms, those that fail the tests of randomness are ordinary text; at
     most the share ``discovery_rate`` of these is expected to be random after
     all (Benjamini and Hochberg's rule on a fixed scale of levels, in each
-    range of lengths). Tokens with a chance below ``least_chance`` always fail,
-    as short words of one case come near it. The others are added as kind
-    ``random``.
+    range of lengths), so the cut is stricter where more tokens are random. The
+    others are added as kind ``random``.
     """
     text = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     scanned = store(text.mapInArrow(_scan, f"doc_id bigint, spans {SPANS}, tokens {TOKENS}"), "secret_spans")
     counts = scanned.select(F.explode("tokens").alias("t")).groupBy("t.lengths", "t.level").count().collect()
-    failing = [level(least_chance) + 1] * (len(LENGTHS) + 1)  # lowest level that fails, for each range of lengths
+    failing = [level(0) + 1] * (len(LENGTHS) + 1)  # lowest level that fails, for each range of lengths
     for lengths in {row.lengths for row in counts}:
         own = sorted(((row.level, row["count"]) for row in counts if row.lengths == lengths), reverse=True)
         total, so_far = sum(n for _, n in own), 0
