@@ -43,8 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents so that the sources have their target weights; some are taken twice."""
-    return mixing.take(docs, mixing.mix(docs, SOURCE_WEIGHTS))
+    """Take documents so that the sources have their target weights; some are taken twice.
+
+    Documents without an id are told apart by their text, and stay without one.
+    """
+    named = docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = mixing.take(named, mixing.mix(named, SOURCE_WEIGHTS))
+    return taken.withColumn("doc_id", F.col("_given_id")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
