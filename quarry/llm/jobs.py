@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup as dedup
 from quarry.llm import mixing, secret_scan
+from quarry.llm.benchmark_overlap import find_benchmark_passages
 from quarry.llm.byte_bpe import encode_texts
+from quarry.llm.fill_middle import fill_in_middle, restored
 from quarry.llm.quality import score_quality
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.vector_links import link_vectors
+from quarry.llm.whitening import whiten
 from quarry.session import fresh_dir, read_table
 
 #: Relative weights of the sources, repeating over the sources in order.
@@ -100,3 +103,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that 400-byte strings found elsewhere cover, and a digest of the rest."""
     found = remove_repeats(read_table(spark, folder, "documents", spread=True), 400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the first 16 principal components, scaled to unit variance."""
+    return whiten(read_table(spark, folder, "embeddings", spread=True), 16)
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, and digests of it and of the text it restores to."""
+    made = fill_in_middle(read_table(spark, folder, "documents", spread=True))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in ten-word passages of benchmark items, and how many items they come from."""
+    found = find_benchmark_passages(read_table(spark, folder, "documents", spread=True), read_table(spark, folder, "benchmark"), 10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
