@@ -10,6 +10,7 @@ left (Rayleigh-Ritz), which brings the components to full precision.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -30,6 +31,9 @@ FAN_IN = 8
 #: Largest step a vector's entry can have; larger entries count as this.
 MOST_STEPS = (1 << 31) - 1
 
+#: Vectors whose spectrum one task builds; each takes about a millisecond at 64 dimensions.
+SPECTRUM_ROWS = 4000
+
 #: Vectors that a task projects at once.
 ROWS = 4096
 
@@ -136,54 +140,57 @@ def merge_spectra(one: Spectrum, other: Spectrum) -> Spectrum:
     return n + m, total + added, values, vectors
 
 
-def _matrix(batch: pa.RecordBatch, column: int) -> np.ndarray:
-    """A column of integer arrays of one length as a matrix."""
-    return batch.column(column).flatten().to_numpy().astype(np.int64).reshape(batch.num_rows, -1)
+def _matrix(steps: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Integer arrays of one length as a matrix."""
+    if isinstance(steps, pa.ChunkedArray):
+        steps = steps.combine_chunks()
+    return steps.flatten().to_numpy().astype(np.int64).reshape(len(steps), -1)
+
+
+STATE = "node int, state binary"
+
+
+def _state(node: int, state) -> dict:
+    return {"node": pa.array([node], pa.int32()), "state": pa.array([pickle.dumps(state)])}
 
 
-def _spectrum(batches: Iterator[np.ndarray]) -> Spectrum | None:
-    n, total, values, vectors = 0, 0, None, None
-    for rows in batches:
-        for row in rows:
-            if n:
-                values, vectors = rank_one_update(values, vectors, (row - total / n) * np.sqrt(n / (n + 1)))
-            else:
-                values, vectors = np.zeros(len(row)), np.eye(len(row))
-            n, total = n + 1, total + row
-    return (n, total, values, vectors) if n else None
+def _spectrum(rows: np.ndarray) -> Spectrum:
+    n, total = 1, rows[0]
+    values, vectors = np.zeros(len(total)), np.eye(len(total))
+    for row in rows[1:]:
+        values, vectors = rank_one_update(values, vectors, (row - total / n) * np.sqrt(n / (n + 1)))
+        n, total = n + 1, total + row
+    return n, total, values, vectors
+
+
+def _spectra(key: tuple[pa.Scalar], vectors: pa.Table) -> pa.Table:
+    return pa.table(_state(key[0].as_py(), _spectrum(_matrix(vectors["steps"]))))
 
 
 def _products(n: int, total: np.ndarray, axes: np.ndarray) -> Callable:
     """Sums of products of the centred vectors' coordinates on ``axes``."""
 
-    def products(batches: Iterator[np.ndarray]) -> np.ndarray:
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((axes.shape[1], axes.shape[1]))
-        for rows in batches:
-            for at in range(0, len(rows), ROWS):
-                own = (rows[at : at + ROWS] * n - total) / n @ axes
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                own = (_matrix(batch.column(0).slice(at, ROWS)) * n - total) / n @ axes
                 sums += own.T @ own
-        return sums
+        yield pa.RecordBatch.from_pydict(_state(TaskContext.get().partitionId(), sums))
 
     return products
 
 
-def _fold(rows: DataFrame, start: Callable, merge: Callable):
-    """``start`` of each partition's vectors, merged in a tree until one state is left."""
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = start(_matrix(b, 0) for b in batches if b.num_rows)
-        if state is not None:
-            yield pa.RecordBatch.from_pydict({"node": pa.array([TaskContext.get().partitionId()], pa.int32()), "state": [pickle.dumps(state)]})
+def _merged(states: DataFrame, merge: Callable):
+    """All states in one, merged in a tree."""
 
-    def join(states: pa.Table) -> pa.Table:
-        states = states.sort_by("node")
-        merged = reduce(merge, (pickle.loads(s.as_py()) for s in states["state"]))
-        return pa.table({"node": pa.array([states["node"][0].as_py() // FAN_IN], pa.int32()), "state": [pickle.dumps(merged)]})
+    def join(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return pa.table(_state(key[0].as_py(), reduce(merge, map(pickle.loads, rows.sort_by("node")["state"].to_pylist()))))
 
-    states, n = rows.mapInArrow(begin, "node int, state binary"), rows.rdd.getNumPartitions()
-    while n > 1:
-        states, n = states.groupBy(F.floor(F.col("node") / FAN_IN)).applyInArrow(join, "node int, state binary"), -(-n // FAN_IN)
-    return pickle.loads(states.first()["state"])
+    states = store(states, "states")
+    while states.agg(F.max("node")).first()[0] >= FAN_IN:
+        states = store(states.groupBy(F.floor(F.col("node") / FAN_IN).cast("int")).applyInArrow(join, STATE), "states")
+    return reduce(merge, (pickle.loads(row.state) for row in states.orderBy("node").collect()))
 
 
 def _deviations(rows: np.ndarray, n: int, total: np.ndarray) -> list[int | None]:
@@ -203,7 +210,7 @@ def _project(n: int, total: np.ndarray, axes: np.ndarray, shared: dict[str, np.n
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                rows, copies = _matrix(part, 1), np.repeat(np.arange(part.num_rows), count)
+                rows, copies = _matrix(part.column(1)), np.repeat(np.arange(part.num_rows), count)
                 own = {
                     "vec_id": part.column(0).take(pa.array(copies)),
                     "component": pa.array(np.tile(np.arange(1, count + 1, dtype=np.int32), len(rows))),
@@ -242,19 +249,25 @@ def whiten(vectors: DataFrame, components: int = 16, scale: int = 64) -> DataFra
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), _steps(F.col("embedding").cast("array<double>"), scale).alias("steps"))
     distinct = store(rows.where("steps is not null").select("steps").distinct(), "distinct_vectors")
-    length = distinct.agg(F.max(F.size("steps"))).first()[0]
+    length, number = distinct.agg(F.max(F.size("steps")), F.count(F.lit(1))).first()
     none = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
     if length is None:
         return vectors.sparkSession.createDataFrame([], none)
     fitted = distinct.where(F.size("steps") == length)
-    n, total, _, basis = _fold(fitted, _spectrum, merge_spectra)
+    parts = math.ceil(number / SPECTRUM_ROWS)
+    spectra = (
+        fitted.withColumn("part", F.pmod(F.xxhash64("steps"), F.lit(parts)).cast("int"))
+        .repartition(parts, "part").groupBy("part").applyInArrow(_spectra, STATE)
+    )
+    n, total, _, basis = _merged(spectra, merge_spectra)
+    moments = lambda axes: _merged(fitted.mapInArrow(_products(n, total, axes), STATE), np.add) / n
     basis = np.linalg.qr(basis)[0]
-    variances, turned = np.linalg.eigh(_fold(fitted, _products(n, total, basis), np.add) / n)
+    variances, turned = np.linalg.eigh(moments(basis))
     order = np.argsort(-variances)[:components]
     order = order[variances[order] > EPS * length * max(variances.max(), 1)]
     if not len(order):
         return vectors.sparkSession.createDataFrame([], none)
     axes = basis @ turned[:, order] / np.sqrt(variances[order])
-    error = np.abs(_fold(fitted, _products(n, total, axes), np.add) / n - np.eye(len(order))).max()
+    error = np.abs(moments(axes) - np.eye(len(order))).max()
     shared = {"explained": variances[order] / variances.sum(), "identity_error": np.full(len(order), error)}
     return rows.where(F.size("steps") == length).mapInArrow(_project(n, total, axes, shared), none)

@@ -100,7 +100,7 @@ def test_spectra_equal_a_direct_decomposition():
         rows = draw.integers(-3, 4, size=(draw.integers(2, 30), draw.integers(1, 9)))
         cut = draw.integers(1, len(rows))
         apart = rows - rows.mean(0)
-        for n, total, values, vectors in (_spectrum(iter([rows])), merge_spectra(_spectrum(iter([rows[:cut]])), _spectrum(iter([rows[cut:]])))):
+        for n, total, values, vectors in (_spectrum(rows), merge_spectra(_spectrum(rows[:cut]), _spectrum(rows[cut:]))):
             assert n == len(rows) and (total == rows.sum(0)).all()
             assert np.allclose(vectors @ np.diag(values) @ vectors.T, apart.T @ apart, atol=1e-11)
             assert np.allclose(vectors.T @ vectors, np.eye(rows.shape[1]), atol=1e-12)
