@@ -7,7 +7,9 @@ plan. The ids return to the texts by block and word (see
 ``words``), where they are laid out in order and decoded again by
 concatenating the pieces' bytes.
 
-Bytes are held as strings of one character each, U+0000 to U+00FF.
+Bytes are held as strings of one character each, U+0000 to U+00FF. The fold copies
+its state at every merge, so words too long for that, such as encoded files
+without white space, are merged in a linked list instead.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,12 @@ RANK_MAPS = 4_096
 
 NO_RANK = 2_147_483_647
 
+#: Words of more bytes are merged in a linked list, in time that hardly exceeds their length.
+LONG_WORD = 512
+
+#: Text that a task lays out at once takes about ten times this in memory.
+BLOCK_BYTES = 12 << 20
+
 #: The tokenizers' split pattern; merges never cross its matches.
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -62,16 +71,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def split_word(word: Column) -> Column:
+    """The matches of ``SPLIT`` in a binary word, as bytes."""
+    return F.transform(F.regexp_extract_all(F.decode(word, "UTF-8"), F.lit(SPLIT), F.lit(0)), lambda match: F.encode(match, "UTF-8"))
+
+
 def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
     """Ids of a binary word: for each match of ``SPLIT``, a fold that merges the leftmost pair of lowest rank, as often as it can.
 
     The state holds the pieces and the rank of each piece joined with its
     successor; a merge looks up only the two ranks next to the new piece.
-    Matches of any length are encoded whole, in time that grows with the
-    square of their length.
+    The time grows with the square of a match's length.
     """
-    matches = F.regexp_extract_all(F.decode(word, "UTF-8"), F.lit(SPLIT), F.lit(0))
-    encode = lambda maps: F.transform(matches, lambda match: _fold(F.encode(match, "UTF-8"), lambda piece: rank_of(maps, piece)))
+    encode = lambda maps: F.transform(split_word(word), lambda match: _fold(match, lambda piece: rank_of(maps, piece)))
     return F.flatten(bind(rank_maps(ranks), encode))
 
 
@@ -106,6 +118,46 @@ def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
     return F.aggregate(steps, start, merge, lambda state: F.transform(state["pieces"], rank))
 
 
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a match of ``SPLIT``, merged as the fold does it: always the leftmost pair of lowest rank.
+
+    Pieces are linked by where they begin and end, and pairs wait in a heap;
+    those that a merge has outdated are skipped when they come up.
+    """
+    n = len(word)
+    ends, before = list(range(1, n + 1)), list(range(-1, n))
+    waiting = [(ranks[word[at : at + 2]], at, at + 2) for at in range(n - 1) if word[at : at + 2] in ranks]
+    heapify(waiting)
+    while waiting:
+        _, begin, end = heappop(waiting)
+        middle = ends[begin]
+        if not 0 < middle < end or ends[middle] != end:
+            continue
+        ends[begin], ends[middle], before[end] = end, 0, begin
+        for first, last in ((before[begin], end), (begin, ends[end] if end < n else 0)):
+            if first >= 0 and last and word[first:last] in ranks:
+                heappush(waiting, (ranks[word[first:last]], first, last))
+    ids, at = [], 0
+    while at < n:
+        ids.append(ranks[word[at : ends[at]]])
+        at = ends[at]
+    return ids
+
+
+def _merge_long_words(definition: str) -> Callable:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = None
+        for batch in batches:
+            ranks = ranks or read_ranks(definition)
+            for row in range(batch.num_rows):
+                ids = [i for match in batch.column(2)[row].as_py() for i in merge_long(match, ranks)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, 1), batch.column(1).slice(row, 1), pa.array([ids], pa.list_(pa.int32()))], ["block", "no", "ids"]
+                )
+
+    return merge
+
+
 @lru_cache(maxsize=2)
 def _pieces(definition: str) -> list[bytes]:
     by_rank = {rank: piece for piece, rank in read_ranks(definition).items()}
@@ -118,9 +170,12 @@ def _lay_out(definition: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def lay_out(words: pa.Table, texts: pa.Table) -> pa.Table:
         pieces = _pieces(definition)
         encoded, decoded = [b""] * words.num_rows, [b""] * words.num_rows
-        for no, ids in zip(words["no"].to_pylist(), words["ids"].to_pylist(), strict=True):
-            encoded[no] = np.array(ids, "<u4").tobytes()
-            decoded[no] = b"".join([pieces[i] for i in ids])
+        for batch in words.to_batches(max_chunksize=50_000):
+            ids = batch.column("ids")
+            values, bounds = ids.flatten().to_numpy().astype("<u4"), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).tolist()
+            raw, own = values.tobytes(), [pieces[i] for i in values.tolist()]
+            for no, begin, end in zip(batch.column("no").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                encoded[no], decoded[no] = raw[4 * begin : 4 * end], b"".join(own[begin:end])
         ids, back = [], []
         for packed in texts["codes"].to_pylist():
             codes = unpack(packed).tolist()
@@ -142,14 +197,17 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     own. Null and empty texts have no tokens, repeated rows are encoded each,
     special strings count as ordinary text, other columns are ignored.
     """
-    texts, words = code_texts(docs)
+    texts, words = code_texts(docs, block_bytes=BLOCK_BYTES)
+    is_long = F.octet_length("word") > LONG_WORD
+    long_words = words.where(is_long).select("block", "no", split_word(F.col("word")).alias("matches"))
+    long_words = long_words.mapInArrow(_merge_long_words(definition), "block bigint, no int, ids array<int>")
     same = Window.partitionBy("word").orderBy("block")
     first = F.row_number().over(same) == 1
     words = (
-        words.withColumn("first", first)
+        words.where(~is_long).withColumn("first", first)
         .withColumn("ids", F.when(F.col("first"), encode_word(F.col("word"), read_ranks(definition))))
         .withColumn("ids", F.first("ids").over(same.rowsBetween(Window.unboundedPreceding, 0)))
-        .select("block", "no", "ids")
+        .select("block", "no", "ids").union(long_words)
     )
     return words.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(
         _lay_out(definition), "doc_id bigint, n_tokens bigint, ids binary, decoded binary"

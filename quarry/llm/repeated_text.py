@@ -62,10 +62,10 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 def _find_anchors(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in _short_slices(batch.column(1)):
+            for row, begin, data, offsets in _windows(batch.column(1), length):
                 text, first, last, anchor, surroundings = anchors(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + text)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                    [batch.column(0).take(pa.array(row + text)), pa.array((begin + first).astype(np.int32)), pa.array((begin + last).astype(np.int32)),
                      pa.array(anchor.astype(np.int64)), pa.array(surroundings.astype(np.int64))],
                     ["row_id", "first", "last", "anchor", "surroundings"],
                 )
@@ -73,12 +73,20 @@ def _find_anchors(length: int) -> Callable:
     return find
 
 
-def _short_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``text_buffers``, refusing texts whose positions don't fit the sort key."""
+def _windows(column: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``text_buffers`` with where each slice begins in its text.
+
+    Texts whose positions don't fit the sort key come in windows that overlap so
+    far that each stretch lies in one of them.
+    """
     for row, data, offsets in text_buffers(column):
-        if len(data) >= 1 << POSITION_BITS:
-            raise ValueError(f"a text of {len(data)} bytes exceeds the limit of {1 << POSITION_BITS}")
-        yield row, data, offsets
+        if len(data) < 1 << POSITION_BITS:
+            yield row, 0, data, offsets
+            continue
+        step = (1 << POSITION_BITS) - length
+        for begin in range(0, len(data) - length + 1, step):
+            window = data[begin : begin + step + length - 1]
+            yield row, begin, window, np.array([0, len(window)])
 
 
 def rotation_order(symbols: np.ndarray) -> np.ndarray:
@@ -217,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 2
     never over the end of a text; overlapping occurrences count, and all are
     judged on the input. Returns per row ``doc_id, n_bytes, n_removed,
     n_spans`` (maximal removed runs) and ``kept``, the bytes that remain.
-    Repeated rows repeat each other. A text may have up to 16 MB.
+    Repeated rows repeat each other.
 
     Surroundings of one anchor that fill more than ``block_bytes`` are split
     into parts, of which each two are compared together.
