@@ -52,21 +52,37 @@ def decode_envelope(value: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> C
 
 # The decoder stops after the first JSON value and ignores what follows, so
 # a valid envelope must also end with its closing brace (JSON whitespace after
-# it is allowed). This rejects text such as '{...} x'; a stray closing brace
-# or a second object glued on would still pass.
+# it is allowed), and what precedes that brace must be one value.
 _ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
 _ENDS_AS_ARRAY = r"\][ \t\n\r]*$"
 
+# An opening brace after a closing one, or one that no JSON object can start
+# with. Text with neither, and as many opening as closing braces, is one object.
+_BRACES_APART = r"\}[^{}]*\{|[^:\[, \t\n\r]\{"
+_SECOND_BRACKET = r"(?s)\].*\]"
+
+
+def is_one_value(text: Column) -> Column:
+    """Text that holds one JSON value: as a list item before another, it gives a list of two."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), DATA_ITEMS_TYPE, {"allowUnquotedFieldNames": "true"})
+    return F.coalesce(F.size(items) == 2, F.lit(False))
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether text that begins with an object and ends with a brace ends with that object; most text needs no second parse."""
+    count = lambda brace: F.length(F.replace(text, F.lit(brace), F.lit("")))
+    return F.when(text.rlike(_BRACES_APART) | (count("{") != count("}")), is_one_value(text)).otherwise(F.lit(True))
+
 
 def is_malformed(decoded: Column, value: Column | None = None) -> Column:
     """A line is malformed when it did not decode to one envelope object.
 
     Covers empty and blank lines (null struct), truncated text, ``null``,
     arrays, scalars and a ``param`` that is not an object; given the raw
-    ``value``, also text trailing after the object.
+    ``value``, also text trailing after the object, such as a second one.
     """
     bad = decoded.isNull() | decoded[CORRUPT_FIELD].isNotNull()
-    return bad if value is None else bad | ~value.rlike(_ENDS_AS_OBJECT)
+    return bad if value is None else bad | ~value.rlike(_ENDS_AS_OBJECT) | ~_is_one_object(value)
 
 
 def envelope_columns(decoded: Column, fields: Sequence[str] = ENVELOPE_FIELDS) -> list[Column]:
@@ -91,7 +107,8 @@ def data_items(param: Column) -> Column:
     compact JSON, JSON null is null. Null when DATA is absent, null or not an array.
     """
     raw = data_raw(param)
-    return F.when(raw.rlike(_ENDS_AS_ARRAY), F.from_json(raw, DATA_ITEMS_TYPE))
+    one = F.when(raw.rlike(_SECOND_BRACKET), is_one_value(raw)).otherwise(F.lit(True))
+    return F.when(raw.rlike(_ENDS_AS_ARRAY) & one, F.from_json(raw, DATA_ITEMS_TYPE))
 
 
 def is_bad_payload(param: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from quarry.functions.events import ENVELOPE_SCHEMA
 from quarry.operators import events as ops
-from quarry.session import fresh_dir, read_table
+from quarry.operators.reach import count_returning_devices, devices_by_period
+from quarry.session import fresh_dir, read_table, store
 
 LINES = "click_log"
 
@@ -128,6 +129,12 @@ def approx_distinct_devices_by_app(spark: SparkSession, folder: str) -> DataFram
     return ops.approx_distinct_devices_by_app(_events(spark, folder, ["ak", "udid"], keep=()))
 
 
+def distinct_devices_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct devices per app key for every period of days, from stored counts per day."""
+    counts = store(count_returning_devices(_events(spark, folder, ("ak", "udid", "ts"), keep=())), "returning_devices")
+    return devices_by_period(counts)
+
+
 def bad_payload_counts_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Per app key: events, and events whose DATA payload is not an array."""
     return ops.bad_payload_counts_by_app(_events(spark, folder, ["ak", "param"], keep=()))

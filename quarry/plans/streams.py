@@ -1,4 +1,4 @@
-"""Streaming jobs over the message table ``topic_messages``, read as a stream.
+"""Streaming jobs over the tables ``topic_messages`` and ``session_log``, read as streams.
 
 The message table is the stream source (a file source over the table, be it
 one file or a folder of part files), so the same jobs run on a live Kafka
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.progress import delay_report, read_progress_json
 from quarry.session import fresh_dir, table_path
-from quarry.sources.messages import MESSAGE_SCHEMA, file_message_stream
+from quarry.sources.messages import MESSAGE_SCHEMA, file_line_stream, file_message_stream
 from quarry.streaming import AVAILABLE_NOW
-from quarry.streaming import audit, counts, ingest, payments
+from quarry.streaming import audit, carts, counts, history, ingest, payments
 from quarry.streaming.common import finish
 from quarry.streaming.progress import ProgressRecorder, save_progress
 
 MESSAGES = "topic_messages"
+LOG_LINES = "session_log"
 APP_KEYS = ("shoply_ios", "shoply_android")
 # Files per trigger when landing raw messages (the record cap of a file source).
 MAX_FILES_PER_TRIGGER = 1
@@ -69,9 +70,10 @@ def stream_land_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each message landed once, replays dropped."""
+    """Each message landed once, replays dropped, however late a message first arrives."""
     work = fresh_dir(spark, "stream_dedup_ingest")
-    finish(ingest.start_dedup_ingest(_messages(spark, folder), f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
+    messages = _messages(spark, folder)
+    finish(ingest.start_dedup_ingest(messages, f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW, watermark_delay=None))
     landed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/table")
     return landed.select("topic", "partition", "offset", "key", "value", "timestamp")
 
@@ -166,6 +168,30 @@ def stream_revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return payments.revenue_by_hour(spark, f"{work}/table")
 
 
+def stream_cart_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cart addition with its first payment within an hour, null where the cart was left."""
+    work = fresh_dir(spark, "stream_cart_payments")
+    lines = file_line_stream(spark, table_path(folder, LOG_LINES))
+    for query in carts.start_cart_payments(lines, f"{work}/table", f"{work}/checkpoint", trigger=AVAILABLE_NOW):
+        finish(query)
+    return carts.read_cart_payments(spark, f"{work}/table")
+
+
+def stream_idle_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each device, ended by 30 minutes without events."""
+    work = fresh_dir(spark, "stream_idle_sessions")
+    lines = file_line_stream(spark, table_path(folder, LOG_LINES))
+    finish(history.start_idle_sessions(lines, f"{work}/table", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return history.read_idle_sessions(spark, f"{work}/table")
+
+
+def stream_key_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each message key had each of its values."""
+    work = fresh_dir(spark, "stream_key_history")
+    finish(history.start_key_history(_messages(spark, folder), f"{work}/table", f"{work}/checkpoint", AVAILABLE_NOW))
+    return history.read_key_history(spark, f"{work}/table")
+
+
 STREAM_LAND_MESSAGES_SQL = 'SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages'
 
 STREAM_DEDUP_INGEST_SQL = 'SELECT DISTINCT topic, partition, "offset", key, value, timestamp FROM topic_messages'

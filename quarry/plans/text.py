@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import text as ops
+from quarry.operators.phrases import search_phrases, write_phrase_index
 from quarry.operators.relational import sort_by_key
 from quarry.session import fresh_dir, read_table
 from quarry.sinks.text import read_text_kv, sink_text_kv
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 LINES = "corpus_lines"
 PATTERNS = "skip_patterns"
+PHRASES = ("end of section", "of and", "a of a", "Left blank", "siehe oben", "Дата: см. выше")
 
 
 def word_count_job(lines: DataFrame, output: str) -> None:
@@ -116,6 +119,14 @@ def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return ops.file_keywords(read_table(spark, folder, LINES, spread=True), patterns)
 
 
+def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
+    """Every place where the given phrases occur, found through an index written first."""
+    index = fresh_dir(spark, "phrase_index")
+    patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
+    write_phrase_index(read_table(spark, folder, LINES, spread=True), patterns, index)
+    return search_phrases(spark, index, phrases, patterns)
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM corpus_lines)

@@ -80,6 +80,14 @@ def exact_glob(path: str) -> str:
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
+def file_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log lines (``line_id, file_name, value``) from Parquet files arriving at ``path``, oldest first."""
+    reader = spark.readStream.schema("line_id bigint, file_name string, value string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(exact_glob(path))
+
+
 def file_message_stream(
     spark: SparkSession,
     path: str,

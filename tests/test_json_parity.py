@@ -11,7 +11,7 @@ from tests.json_oracle import FIELDS, data_items, decode
 # Values and names made up for the test.
 scalars = st.one_of(
     st.none(),
-    st.text(alphabet="abcXYZ 09.-_é漢\"\\/", max_size=8),
+    st.text(alphabet="abcXYZ 09.-_é漢\"\\/{}", max_size=8),
     st.integers(min_value=-(10**12), max_value=10**12),
     st.booleans(),
 )
@@ -24,6 +24,7 @@ data_values = st.one_of(
     st.lists(scalars, max_size=3),
     st.lists(scalars, max_size=3).map(lambda a: json.dumps(a)),
     st.lists(scalars, max_size=3).map(lambda a: json.dumps(a) + " x"),
+    st.lists(scalars, max_size=3).map(lambda a: json.dumps(a) + " [1]"),
     st.lists(scalars, max_size=3).map(lambda a: " " + json.dumps(a) + " "),
     st.sampled_from(["oops", "", "{}", "[1,", "null"]),
     st.dictionaries(st.sampled_from(["i"]), scalars, max_size=1),
@@ -37,7 +38,7 @@ params = st.one_of(
     ),
 )
 # Text after the closing brace: JSON whitespace is allowed, anything else is not.
-trailers = st.sampled_from(["", "", "", " ", "\n", "\f", " x", ","])
+trailers = st.sampled_from(["", "", "", " ", "\n", "\f", " x", ",", "}", " {}", ',{"ak":"a"}', ' "x" {}', "]}"])
 envelope = st.tuples(
     st.dictionaries(names, scalars, max_size=6),
     params,
