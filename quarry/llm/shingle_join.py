@@ -33,7 +33,10 @@ PARTS = 1.25
 #: Up to so many ids (about 100 MB in memory) are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1 << 21
 
-#: Occurrences in a task's texts from which a shingle is counted as common.
+#: Shingles that a task holds to count them, at about 40 bytes each.
+HELD_SHINGLES = 2_000_000
+
+#: Occurrences among these from which a shingle is counted as common.
 COMMON = 3
 
 
@@ -44,7 +47,7 @@ def _signatures(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe(n_words: int) -> Callable:
-    """Size and signature of each text's set; after every few million shingles, the common ones with their counts."""
+    """Size and signature of each text's set; after every ``HELD_SHINGLES``, the common ones with their counts."""
 
     def common(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         tokens, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0), np.zeros(0))
@@ -68,7 +71,7 @@ def _describe(n_words: int) -> Callable:
                 fresh = np.array([s not in seen and not seen.add(s) for s in signatures.tolist()], bool)
                 held.append(tokens[np.repeat(fresh, n)])
                 size += len(held[-1])
-            if size > 8_000_000:
+            if size > HELD_SHINGLES:
                 yield from common(held)
                 held, size, seen = [], 0, set()
         yield from common(held)
