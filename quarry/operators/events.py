@@ -155,15 +155,14 @@ def group_records_chunked(
     Keys with at most ``max_per_row`` records get one row (chunk 0). A hot key
     is split into ``ceil(n / max_per_row)`` chunks by a hash of the record, so
     no task or row ever holds more than about ``max_per_row`` of its records.
-    Only the hot keys are broadcast: there can be at most
-    ``rows / max_per_row`` of them, which bounds the broadcast by the input
-    size divided by the chunk size. Null keys form one key like any other.
+    Spark broadcasts the hot keys if they turn out to be few, else it shuffles.
+    Null keys form one key like any other.
     """
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > max_per_row).select(
         F.col(key).alias("_hot_key"), F.ceil(F.col("_n") / F.lit(max_per_row)).alias("_chunks")
     )
-    joined = keyed.join(F.broadcast(hot), keyed[key].eqNullSafe(F.col("_hot_key")), "left")
+    joined = keyed.join(hot, keyed[key].eqNullSafe(F.col("_hot_key")), "left")
     chunk = F.when(F.col("_chunks").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*columns), F.col("_chunks"))
     ).cast("int")

@@ -126,3 +126,33 @@ def file_keywords(lines: DataFrame, patterns: Sequence[str], most: int = 10) ->
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
         .select("path", "rank", "word", "n", "score")
     )
+
+
+def word_collocations(lines: DataFrame, patterns: Sequence[str], most: int = 100) -> DataFrame:
+    """``rank, first_word, second_word, n, score``: neighbouring words that belong together most clearly.
+
+    The score is the log-likelihood ratio of the pair's 2 x 2 table: how much
+    better the counts fit words that depend on each other than words that don't.
+    Pairs met no more often than chance has it are left out; ties go to the
+    lesser words. Lines are cleaned once, and all counts come from the stored
+    counts of pairs.
+    """
+    words = F.col("_tokens")
+    cleaned = lines.select(tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
+    after = F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, at: F.struct(F.get(words, at).alias("first_word"), word.alias("second_word")))
+    pairs = cleaned.select(F.explode_outer(after).alias("pair")).where(F.col("pair").isNotNull()).select("pair.*")
+    pairs = store(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("row"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("column"))
+    n, row, column, every = F.col("n"), F.col("row"), F.col("column"), F.lit(total)
+    cells = [(n, row, column), (row - n, row, every - column), (column - n, every - row, column), (every - row - column + n, every - row, every - column)]
+    # Products of counts exceed 64 bits, so they are taken as doubles.
+    part = lambda seen, a, b: F.when(seen > 0, seen * F.log(seen.cast("double") * every / (a.cast("double") * b))).otherwise(F.lit(0.0))
+    score = F.round(2 * sum((part(*cell) for cell in cells), F.lit(0.0)), 3)
+    best = (
+        pairs.join(firsts, "first_word").join(seconds, "second_word").where(n.cast("double") * every > row.cast("double") * column)
+        .withColumn("score", score).orderBy(F.desc("score"), "first_word", "second_word").limit(most)
+    )
+    order = Window.orderBy(F.desc("score"), "first_word", "second_word")  # of at most ``most`` rows
+    return best.select(F.row_number().over(order).alias("rank"), "first_word", "second_word", "n", "score")

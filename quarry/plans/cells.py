@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
 from quarry.session import fresh_dir, read_table
+from quarry.sinks.cell_grid import cells_of_time, cells_of_writer, write_cell_grid
 from quarry.sinks.cells import CELL_SCHEMA, sink_cells
 
 PUTS = "put_log"
@@ -24,6 +28,22 @@ def cell_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(out)
 
 
+def cells_by_writer_or_time(spark: SparkSession, folder: str, writer: str = "pool-1-thread-3", minutes: int = 60) -> DataFrame:
+    """The latest cells of one writer, and those of the last ``minutes``, both looked up in one stored table."""
+    grid = fresh_dir(spark, "cell_grid")
+    puts = read_table(spark, folder, PUTS)
+    cells = ops.latest_cells(ops.rows_to_cells(ops.with_row_key(puts)))
+    write_cell_grid(cells.withColumns({
+        "writer": F.regexp_extract("row_key", "(?s)^(.*):", 1),
+        "written_at": F.timestamp_millis(F.substring_index("row_key", ":", -1).cast("bigint")),
+    }), grid)
+    last = puts.agg(F.max("written_at")).first()[0]
+    found = cells_of_writer(spark, grid, writer).withColumn("lookup", F.lit("writer"))
+    if last:
+        found = found.union(cells_of_time(spark, grid, last - dt.timedelta(minutes=minutes), last).withColumn("lookup", F.lit("time")))
+    return found.select("lookup", *ops.CELL_KEY, "value", "version")
+
+
 def rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-null cell of every put, versions not yet resolved."""
     return ops.rows_to_cells(ops.with_row_key(read_table(spark, folder, PUTS)))

@@ -16,8 +16,8 @@ from quarry.operators.progress import delay_report, read_progress_json
 from quarry.session import fresh_dir, table_path
 from quarry.sources.messages import MESSAGE_SCHEMA, file_line_stream, file_message_stream
 from quarry.streaming import AVAILABLE_NOW
-from quarry.streaming import audit, carts, counts, history, ingest, payments
-from quarry.streaming.common import finish
+from quarry.streaming import audit, carts, counts, heavy, history, ingest, payments
+from quarry.streaming.common import finish, message_events
 from quarry.streaming.progress import ProgressRecorder, save_progress
 
 MESSAGES = "topic_messages"
@@ -192,6 +192,14 @@ def stream_key_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_key_history(spark, f"{work}/table")
 
 
+def stream_heavy_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Network addresses that send at least 0.5% of the click events, with their number of events."""
+    work = fresh_dir(spark, "stream_heavy_addresses")
+    addresses = message_events(_messages(spark, folder), ["ip"]).where("ip != ''").select("ip")
+    finish(heavy.start_heavy_items(addresses, f"{work}/summary", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return heavy.read_heavy_items(spark, f"{work}/summary").toDF("ip", "n_events")
+
+
 STREAM_LAND_MESSAGES_SQL = 'SELECT key, value, topic, partition, "offset", timestamp FROM topic_messages'
 
 STREAM_DEDUP_INGEST_SQL = 'SELECT DISTINCT topic, partition, "offset", key, value, timestamp FROM topic_messages'

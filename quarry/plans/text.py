@@ -119,6 +119,12 @@ def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return ops.file_keywords(read_table(spark, folder, LINES, spread=True), patterns)
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred pairs of neighbouring words that belong together most clearly."""
+    patterns = patterns_from_table(read_table(spark, folder, PATTERNS))
+    return ops.word_collocations(read_table(spark, folder, LINES, spread=True), patterns)
+
+
 def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
     """Every place where the given phrases occur, found through an index written first."""
     index = fresh_dir(spark, "phrase_index")
