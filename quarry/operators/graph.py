@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from quarry.session import store
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _finish(schema: pa.Schema) -> Callable:
+    """The place of every node of a small graph: one node for each component."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                parent[root(a)] = root(b)
+        nodes = list(parent)
+        for at in range(0, len(nodes), 10_000):
+            some = nodes[at : at + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some, schema.types[0]), pa.array([root(n) for n in some], schema.types[0])], ["node", "place"])
+
+    return finish
+
+
+def connected_components(edges: DataFrame, small: int = 0) -> DataFrame:
     """Component of every node of ``edges`` (columns ``a`` and ``b``, of one type).
 
     Returns ``node, component``, the component being its smallest node. Loops,
@@ -20,11 +47,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds turn any star into one node. Priorities are the nodes' own order at
     first and random ones, new for every two rounds, later; so long chains
     shrink by a constant factor on average, too. Rounds are written out, and no
-    node's neighbours are ever gathered.
+    node's neighbours are ever gathered. Once at most ``small`` edges are left,
+    one task finishes them, holding about 500 bytes for each.
     """
     edges = store(edges.select("a", "b").where("a != b").distinct(), "graph_edges")
     moves: list[DataFrame] = []
     while not edges.isEmpty():
+        if small and edges.count() <= small:
+            node = edges.schema["a"].dataType
+            finish = _finish(to_arrow_schema(edges.schema))
+            moves.append(edges.coalesce(1).mapInArrow(finish, StructType([StructField("node", node), StructField("place", node)])))
+            break
         turn = len(moves) // 2
         priority = lambda node: F.struct((F.xxhash64(F.lit(turn), node) if turn else F.lit(0)).alias("drawn"), node.alias("node"))
         ends = edges.union(edges.select("b", "a"))
