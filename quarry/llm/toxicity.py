@@ -32,9 +32,12 @@ REPLACED, REPEATED, SEPARATED = math.log(0.2), math.log(0.3), math.log(0.5)
 #: Bytes as the models see them: lower-case letters and bytes over 127, all else a boundary.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], dtype=np.uint8)
 IS_LOOKALIKE = np.isin(np.arange(256), list(b"0123456789@$!|+"))
-IS_SEPARATOR = np.isin(np.arange(256), list(b" .-_*~"))
-#: At least four letters or look-alikes, each set apart from the next.
-SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~](?:[^\W_]|[@$!|+€])){3,40}(?!\w)")
+IS_SEPARATOR = np.isin(np.arange(256), list(b" .-_*~/"))
+#: At least four letters or look-alikes, each set apart from the next by up to three separators.
+APART = re.compile(r"[ .\-_*~/]+")
+SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+€])(?:[ .\-_*~/]{1,3}(?:[^\W_]|[@$!|+€])){3,}(?!\w)")
+#: Letters of the words that are looked for in a run of spaced letters, which may hold several.
+SPACED_WORDS = range(4, 13)
 LONG_RUN = re.compile(r"(.)\1{2,}", re.DOTALL)
 #: What can't be part of a disguised letter, and the length in characters up to which words are restored.
 BETWEEN, WORD_LENGTH = re.compile(r"[^\w@$!|+€]+"), 30
@@ -98,8 +101,17 @@ def restore(seen: str, model: np.ndarray, every: bool = False) -> str:
 def readings(seen: str, model: np.ndarray) -> str:
     """The originals that a disguised word may have, set apart by blanks.
 
-    Repeated signs may be one letter or, as in ``f00l``, two.
+    Repeated signs may be one letter or, as in ``f00l``, two. Spaced letters
+    don't show where words begin, so every stretch of them may be a word.
     """
+    if SPACED.fullmatch(seen):
+        run = APART.sub("", seen)
+        if not any(map(str.isalpha, run)):
+            return ""
+        # Parts that overlap by a word bound the work for long runs.
+        parts = (run[at : at + 64] for at in range(0, len(run), 64 - SPACED_WORDS[-1]))
+        texts = {original for part in parts for original in readings(part, model).split(" ")}
+        return " ".join(sorted({text[at : at + n] for text in texts for n in SPACED_WORDS for at in range(len(text) - n + 1)}))
     double = LONG_RUN.sub(r"\1\1", seen.rstrip("!"))
     return restore(seen, model) + " " + LONG_RUN.sub(r"\1\1", restore(double, model, every=True))
 
@@ -112,10 +124,10 @@ def _log_chance(last: str, letter: str, model: np.ndarray) -> float:
 def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     """Texts' numbers and the words that may be disguised.
 
-    These are words that mix letters with look-alikes or repeat a letter, and
-    letters set apart one by one, also without a one-letter word before or
-    after them. Of words that stay long without their repetitions, the parts
-    between other signs are taken.
+    These are words that mix letters with look-alikes, repeat a letter or hold
+    a separator between letters, and runs of letters set apart one by one. Of
+    words that stay long without their repetitions, the parts between other
+    signs are taken.
     """
     folded, alike, apart = fold(data), IS_LOOKALIKE[data], IS_SEPARATOR[data]
     euro = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x82) & (data[2:] == 0xAC))
@@ -124,6 +136,8 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
     twice = np.zeros(len(data), bool)
     twice[:-1] = letter[:-1] & (data[:-1] < 128) & (folded[:-1] == folded[1:])
     twice[:-3] |= letter[:-3] & (data[:-3] >= 0xC3) & (folded[:-3] == folded[2:-1]) & (folded[1:-2] == folded[3:])
+    broken = np.zeros(len(data), bool)
+    broken[1:-1] = apart[1:-1] & letter[:-2] & letter[2:]
     starts, ends, _ = word_bounds(data, offsets)
 
     def holds(what: np.ndarray) -> np.ndarray:
@@ -131,7 +145,7 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
         return sums[ends] > sums[starts]
 
     text_of = lambda places: np.searchsorted(offsets, places, side="right") - 1
-    words = np.flatnonzero(holds(letter) & holds(alike) | holds(twice))
+    words = np.flatnonzero(holds(letter) & holds(alike) | holds(twice) | holds(broken))
     found = []
     for text, start, end in zip(text_of(starts[words]).tolist(), starts[words].tolist(), ends[words].tolist(), strict=True):
         word = data[start:end].tobytes().decode("utf-8", "ignore").lower()
@@ -140,13 +154,12 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str]]:
         else:
             found.append((text, word))
     sign = letter | alike
-    spread = np.flatnonzero(sign[:-6] & apart[1:-5] & sign[2:-4] & apart[3:-3] & sign[4:-2] & apart[5:-1] & sign[6:])
-    for text in np.unique(text_of(spread)).tolist():
+    open_before, open_after = np.concatenate([[True], ~sign[:-1]]), np.concatenate([~sign[1:], [True]])
+    alone = np.flatnonzero(sign & open_before & open_after)
+    near = np.diff(alone) <= 4
+    for text in np.unique(text_of(alone[:-3][near[:-2] & near[1:-1] & near[2:]])).tolist():
         whole = data[offsets[text] : offsets[text + 1]].tobytes().decode("utf-8", "ignore").lower()
-        for match in SPACED.finditer(whole):
-            word = match[0][::2]
-            if any(map(str.isalpha, word)):
-                found += [(text, word), (text, word[1:]), (text, word[:-1])]
+        found += [(text, match[0]) for match in SPACED.finditer(whole)]
     return found
 
 
@@ -169,7 +182,10 @@ def restored_marks(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, mem
         return owner, marks
     if len(memo) > 200_000:
         memo.clear()
-    originals = [(memo.get(seen) or memo.setdefault(seen, readings(seen, model))).encode() for _, seen in hidden]
+    for _, seen in hidden:
+        if seen not in memo:
+            memo[seen] = readings(seen, model) + " "
+    originals = [memo[seen].encode() for _, seen in hidden]
     bounds = np.concatenate([[0], np.cumsum([len(w) for w in originals])])
     at, more = word_marks(np.frombuffer(b"".join(originals), np.uint8), bounds)
     return np.concatenate([owner, np.array([t for t, _ in hidden])[at]]), np.concatenate([marks, more])

@@ -47,7 +47,8 @@ def test_heavily_disguised_words_are_found():
     marks = lambda text: set(toxicity.restored_marks(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), model, {})[1].tolist())
     for plain, seen in {
         "fropool": ["frop00l", "fr0p00l!"], "brussy": ["bru$$y", "bru$$$$y"], "idimot": ["1d1m0t", "i d 1 m o t", "see/any/longer/path/to/1d1m0t/here"],
-        "grumblor": ["grumbblor", "a g r u m b l o r", "g r u m b l o r a", "gr" + "u" * 40 + "mbl0r"],
+        "grumblor": ["grumbblor", "a g r u m b l o r", "g r u m b l o r a", "gr" + "u" * 40 + "mbl0r", "y o u g r u m b l o r", "g  r  u  m  b  l  o  r",
+                     "g/r/u/m/b/l/o/r", "g.ru.mblor", "grum-blor", "a b " * 40 + "g r u m b l o r" + " x y" * 30],
     }.items():
         for text in seen:
             assert marks(plain) & marks(f"so {text} it is") - marks("so it is"), text
