@@ -59,15 +59,28 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text[first], first - offsets[text[first]], last - offsets[text[first]], hashes[anchor[first]], substring_hashes(sums, first, last + length)
 
 
+def _met_before(anchor: np.ndarray, surroundings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors' surroundings occur more than once here, and which of these are not the first."""
+    order = np.lexsort((surroundings, anchor))
+    same = (anchor[order[1:]] == anchor[order[:-1]]) & (surroundings[order[1:]] == surroundings[order[:-1]])
+    later = np.zeros(len(anchor), bool)
+    later[order[1:][same]] = True
+    twice = later.copy()
+    twice[order[:-1][same]] = True
+    return twice, later
+
+
 def _find_anchors(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, begin, data, offsets in _windows(batch.column(1), length):
                 text, first, last, anchor, surroundings = anchors(data, offsets, length)
+                twice, later = _met_before(anchor, surroundings)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + text)), pa.array((begin + first).astype(np.int32)), pa.array((begin + last).astype(np.int32)),
-                     pa.array(anchor.astype(np.int64)), pa.array(surroundings.astype(np.int64))],
-                    ["row_id", "first", "last", "anchor", "surroundings"],
+                     pa.array(anchor.astype(np.int64)), pa.array(surroundings.astype(np.int64)), pa.array(twice),
+                     pa.array(np.where(later, np.arange(1, len(later) + 1), 0).astype(np.int32))],
+                    ["row_id", "first", "last", "anchor", "surroundings", "twice", "spread"],
                 )
 
     return find
@@ -235,15 +248,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 2
         "row_id", F.concat_ws(":", "doc_id", F.xxhash64("text"))
     )
     found = text.select("row_id", "text").mapInArrow(
-        _find_anchors(length), "row_id string, first int, last int, anchor bigint, surroundings bigint"
+        _find_anchors(length), "row_id string, first int, last int, anchor bigint, surroundings bigint, twice boolean, spread int"
     )
-    same = Window.partitionBy("anchor").orderBy("surroundings")
+    # What a task met before is known to be repeated; it is spread out, so that a very common anchor makes no large group.
+    same = Window.partitionBy("anchor", "spread").orderBy("surroundings")
     around = lambda column: (F.lag(column).over(same), F.lead(column).over(same))
     before, after = around("surroundings")
-    repeated = F.coalesce(before == F.col("surroundings"), F.lit(False)) | F.coalesce(after == F.col("surroundings"), F.lit(False))
+    repeated = F.col("twice") | F.coalesce(before == F.col("surroundings"), F.lit(False)) | F.coalesce(after == F.col("surroundings"), F.lit(False))
     shared = store(
-        found.withColumn("repeated", repeated).withColumn("shared", before.isNotNull() | after.isNotNull())
-        .withColumn("example", ~F.coalesce(before == F.col("surroundings"), F.lit(False)))
+        found.withColumn("repeated", repeated).withColumn("shared", F.col("twice") | before.isNotNull() | after.isNotNull())
+        .withColumn("example", (F.col("spread") == 0) & ~F.coalesce(before == F.col("surroundings"), F.lit(False)))
         .where("shared").select("row_id", "first", "last", "anchor", "repeated", "example"),
         "shared_anchors",
     )
