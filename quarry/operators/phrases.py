@@ -20,16 +20,19 @@ def write_phrase_index(lines: DataFrame, patterns: Sequence[str], path: str, buc
     """Write where each word of ``lines`` (``line_id``, ``value``) occurs, after folding case and deleting ``patterns``.
 
     The index has a folder for each bucket of words, and its files are sorted by
-    word and line. Rows are dealt by ranges of word and line together, so a word
-    of every line is spread over many tasks and files.
+    word and line. A bucket's lines are dealt to as many files as there are
+    shuffle partitions for each bucket, so a word of every line is spread over
+    many tasks. Lines are cleaned once; dealing by ranges would clean them again
+    to sample the ranges.
     """
+    files = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
     cleaned = lines.select("line_id", tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
     # The outer form keeps the optimizer from cleaning each line again in an inferred filter.
     words = cleaned.select("line_id", F.posexplode_outer("_tokens").alias("pos", "word")).where("word is not null")
-    order = ["bucket", "word", "line_id"]
+    part = F.pmod(F.xxhash64("line_id"), F.lit(files))
     (
         words.select("word", "line_id", (F.col("pos") + 1).cast("int").alias("pos"), _bucket(F.col("word"), buckets).alias("bucket"))
-        .repartitionByRange(*order).sortWithinPartitions(*order, "pos")
+        .repartition("bucket", part).sortWithinPartitions("bucket", "word", "line_id", "pos")
         .write.partitionBy("bucket").parquet(path)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
-from quarry.session import fresh_dir, read_table
+from quarry.session import fresh_dir, read_table, store
 from quarry.sinks.cell_grid import cells_of_time, cells_of_writer, write_cell_grid
 from quarry.sinks.cells import CELL_SCHEMA, sink_cells
 
@@ -32,7 +32,7 @@ def cells_by_writer_or_time(spark: SparkSession, folder: str, writer: str = "poo
     """The latest cells of one writer, and those of the last ``minutes``, both looked up in one stored table."""
     grid = fresh_dir(spark, "cell_grid")
     puts = read_table(spark, folder, PUTS)
-    cells = ops.latest_cells(ops.rows_to_cells(ops.with_row_key(puts)))
+    cells = store(ops.latest_cells(ops.rows_to_cells(ops.with_row_key(puts))), "latest_cells")
     write_cell_grid(cells.withColumns({
         "writer": F.regexp_extract("row_key", "(?s)^(.*):", 1),
         "written_at": F.timestamp_millis(F.substring_index("row_key", ":", -1).cast("bigint")),
