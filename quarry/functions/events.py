@@ -63,9 +63,13 @@ _SECOND_BRACKET = r"(?s)\].*\]"
 
 
 def is_one_value(text: Column) -> Column:
-    """Text that holds one JSON value: as a list item before another, it gives a list of two."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), DATA_ITEMS_TYPE, {"allowUnquotedFieldNames": "true"})
-    return F.coalesce(F.size(items) == 2, F.lit(False))
+    """Text that holds one JSON value: as a list item before another, it gives a list of two.
+
+    Counting the items is quick but rejects bare field names, so only what it rejects is decoded.
+    """
+    pair = F.concat(F.lit("["), text, F.lit(",0]"))
+    items = F.from_json(pair, DATA_ITEMS_TYPE, {"allowUnquotedFieldNames": "true"})
+    return F.when(F.json_array_length(pair) == 2, F.lit(True)).otherwise(F.coalesce(F.size(items) == 2, F.lit(False)))
 
 
 def _is_one_object(text: Column) -> Column:
