@@ -7,7 +7,6 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +67,12 @@ def purchase_forecast(events: DataFrame, opening_ms: int = 120_000, scored_days:
     }
     paid = F.coalesce(F.bool_or(~early & (F.col("op") == "pay")), F.lit(False)).alias("paid_later")
     sessions = events.join(begins, "sid").groupBy("sid", "begin").agg(paid, *[value.alias(name) for name, value in features.items()])
-    sessions = store(VectorAssembler(inputCols=list(features), outputCol="opening").transform(sessions).select("sid", "begin", "paid_later", "opening"), "openings")
+    sessions = store(VectorAssembler(inputCols=list(features), outputCol="opening").transform(sessions), "openings")
     last = sessions.agg(F.max("begin")).first()[0] or 0
     scored = F.col("begin") >= last - scored_days * DAY_MS
     earlier = sessions.where(~scored).select("opening", F.col("paid_later").cast("double").alias("label"))
     if earlier.isEmpty():
         return sessions.select("sid", F.lit(0.5).alias("score"), "paid_later")
     model = LogisticRegression(featuresCol="opening", labelCol="label", regParam=0.001).fit(earlier)
-    return model.transform(sessions.where(scored)).select("sid", vector_to_array("probability")[1].alias("score"), "paid_later")
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return sessions.where(scored).select("sid", (1 / (1 + F.exp(-odds))).alias("score"), "paid_later")
