@@ -28,6 +28,18 @@ def test_odd_texts_and_missing_labels(spark, docs, no_docs, texts, score):
     assert score(no_docs, none).count() == 0
 
 
+def test_preferences_are_learned_from_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    y = np.arange(400) % 4 == 0
+    x = draw.normal(size=(400, len(quality.FEATURES))) + y[:, None] * np.linspace(-1, 1, len(quality.FEATURES))
+    rows = [(int(good), *map(float, row)) for good, row in zip(y, x, strict=True)]
+    weights = quality.fit_preferences(spark.createDataFrame(rows, ["quality", *quality.FEATURES]))
+    # At the least loss over all 30,000 pairs, the slope is nought.
+    pairs = (x[y][:, None] - x[~y][None]).reshape(-1, x.shape[1])
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ weights))) / len(pairs) - 1e-3 * weights
+    assert np.abs(slope).max() < 1e-4
+
+
 def test_disguised_words_are_restored():
     # A model that has only seen one made-up rude word.
     data = np.frombuffer(b" grumblor " * 50, np.uint8).astype(int)
