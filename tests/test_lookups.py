@@ -76,6 +76,20 @@ def test_phrases_are_found_where_a_scan_finds_them(spark, sf001, scratch):
     assert "In(word" in scan or "EqualTo(word" in scan
 
 
+def test_a_word_of_every_line_is_spread_over_tasks(spark, scratch):
+    lines = spark.range(0, 20_000, 1, 8).selectExpr("id as line_id", "'so so' as value")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "20kb")
+    try:
+        write_phrase_index(lines, [], f"{scratch}/index")
+    finally:
+        spark.conf.unset(size)
+    assert len(spark.read.parquet(f"{scratch}/index").inputFiles()) > 3
+    found = search_phrases(spark, f"{scratch}/index", ["so so"], [])
+    assert found.where("pos = 1").count() == found.count() == 20_000
+    assert "hashpartitioning(word" not in plan_text(found)
+
+
 def test_devices_of_every_period(spark, sf0001):
     seen = defaultdict(lambda: defaultdict(set))
     for e in click_events(read_table(spark, sf0001, "click_log"), fields=("ak", "udid", "ts")).collect():
