word_collocations: join only promising pairs to the totals of their words

Symptom: Every distinct pair of words was shuffled three times: to be counted, to meet the total of its first word and to meet that of its second.
Evidence: On 300,000 lines (0.03 GB) the query wrote 287 MB of shuffle, 160 MB of it for the two joins, which kept 100 of 2,957,191 pairs.
Fix: The totals of frequent words, at most 100,000 at any size of text, are broadcast and give each pair an upper bound on its score; only pairs that can reach the best hundred are joined to all totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 583 s, shuffle 2.14 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.69 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2583 -> 2198 s, shuffle 10.04 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.74 GB, longest task 72 -> 56 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 631 -> 597 s, shuffle 2.14 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.69 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -135,24 +135,54 @@ def word_collocations(lines: DataFrame, patterns: Sequence[str], most: int = 100
     better the counts fit words that depend on each other than words that don't.
     Pairs met no more often than chance has it are left out; ties go to the
     lesser words. Lines are cleaned once, and all counts come from the stored
-    counts of pairs.
+    counts of pairs. Only pairs that can be among the best are joined to the
+    totals of all words, so most pairs are shuffled once, to be counted.
     """
     words = F.col("_tokens")
     cleaned = lines.select(tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
     after = F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, at: F.struct(F.get(words, at).alias("first_word"), word.alias("second_word")))
     pairs = cleaned.select(F.explode_outer(after).alias("pair")).where(F.col("pair").isNotNull()).select("pair.*")
     pairs = store(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("row"))
-    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("column"))
+    firsts = store(pairs.groupBy("first_word").agg(F.sum("n").alias("row")), "first_words")
+    seconds = store(pairs.groupBy("second_word").agg(F.sum("n").alias("column")), "second_words")
+    total = firsts.agg(F.sum("row")).first()[0] or 0
+    scored = score_pairs(promising_pairs(pairs, firsts, seconds, total, most).join(firsts, "first_word").join(seconds, "second_word"), total)
+    best = scored.orderBy(F.desc("score"), "first_word", "second_word").limit(most)
+    order = Window.orderBy(F.desc("score"), "first_word", "second_word")  # of at most ``most`` rows
+    return best.select(F.row_number().over(order).alias("rank"), "first_word", "second_word", "n", "score")
+
+
+def promising_pairs(pairs: DataFrame, firsts: DataFrame, seconds: DataFrame, total: int, most: int, frequent: int = 100_000) -> DataFrame:
+    """The ``pairs`` that can be among the ``most`` with the greatest score, found without shuffling them.
+
+    Words in more than one of ``frequent`` pairs are broadcast with their totals;
+    there are never more than ``frequent`` of them, however long the text is.
+    Pairs of two such words have their exact score, and the best of these set
+    the least score that counts. A rarer word is taken to occur in this pair
+    only. That gives the greatest score that the pair can have, as a pair's
+    score falls when its words also occur elsewhere.
+    """
+    rows = F.broadcast(firsts.where(F.col("row") > total / frequent))
+    columns = F.broadcast(seconds.where(F.col("column") > total / frequent))
+    known = pairs.join(rows, "first_word", "left").join(columns, "second_word", "left")
+    exact = score_pairs(known.where("row is not null and column is not null"), total)
+    best = [r.score for r in exact.select("score").orderBy(F.desc("score")).limit(most).collect()]
+    if len(best) < most:
+        return pairs
+    least = min(best, default=0.0) - 1  # leaves room for rounding in sums of large terms
+    bounds = known.withColumns({"row": F.greatest("row", "n"), "column": F.greatest("column", "n")})
+    return score_pairs(bounds, total).where(F.col("score") >= least).select(pairs.columns)
+
+
+def score_pairs(pairs: DataFrame, total: int) -> DataFrame:
+    """Add the log-likelihood ratio ``score`` to pairs met more often than chance has it, and drop the others.
+
+    ``row`` and ``column`` are the numbers of pairs with the same first and the
+    same second word, and ``total`` is that of all pairs.
+    """
     n, row, column, every = F.col("n"), F.col("row"), F.col("column"), F.lit(total)
     cells = [(n, row, column), (row - n, row, every - column), (column - n, every - row, column), (every - row - column + n, every - row, every - column)]
     # Products of counts exceed 64 bits, so they are taken as doubles.
     part = lambda seen, a, b: F.when(seen > 0, seen * F.log(seen.cast("double") * every / (a.cast("double") * b))).otherwise(F.lit(0.0))
     score = F.round(2 * sum((part(*cell) for cell in cells), F.lit(0.0)), 3)
-    best = (
-        pairs.join(firsts, "first_word").join(seconds, "second_word").where(n.cast("double") * every > row.cast("double") * column)
-        .withColumn("score", score).orderBy(F.desc("score"), "first_word", "second_word").limit(most)
-    )
-    order = Window.orderBy(F.desc("score"), "first_word", "second_word")  # of at most ``most`` rows
-    return best.select(F.row_number().over(order).alias("rank"), "first_word", "second_word", "n", "score")
+    return pairs.where(n.cast("double") * every > row.cast("double") * column).withColumn("score", score)

@@ -1,6 +1,7 @@
 """Heavy items of a stream, the cell grid, word pairs and long sessions, against brute force."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_line, tokens
 from quarry.operators.sessions import also_viewed
+from quarry.operators.text import promising_pairs, score_pairs
 from quarry.plans import cells, streams, text
 from quarry.session import read_table
 from quarry.sinks.cell_grid import cells_of_time, cells_of_writer, write_cell_grid
@@ -103,6 +105,22 @@ def test_collocations(spark, sf0001):
         assert r.n == exact[r.first_word, r.second_word][3] and r.score == pytest.approx(-exact[r.first_word, r.second_word][0], abs=2e-3)
 
 
+def test_few_pairs_are_joined_to_the_totals_of_all_words(spark):
+    """Made-up text: many chance pairs of frequent and rare words, and some fixed expressions."""
+    draw = random.Random(3)
+    chance = [(f"w{int(draw.paretovariate(0.7))}", f"w{int(draw.paretovariate(0.7))}") for _ in range(6000)]
+    counts = Counter(chance + [(f"x{k}", f"y{k}") for k in range(12) for _ in range(5 + k)])
+    pairs = spark.createDataFrame([(*p, n) for p, n in counts.items()], "first_word string, second_word string, n bigint")
+    firsts, seconds = pairs.groupBy("first_word").agg(F.sum("n").alias("row")), pairs.groupBy("second_word").agg(F.sum("n").alias("column"))
+    best = lambda found: [tuple(r) for r in score_pairs(found.join(firsts, "first_word").join(seconds, "second_word"), counts.total()).orderBy(F.desc("score"), "first_word", "second_word").limit(10).collect()]
+    for frequent in (3, 300, 1000, 100_000):
+        found = promising_pairs(pairs, firsts, seconds, counts.total(), 10, frequent)
+        assert best(found) == best(pairs)
+        if frequent >= 1000:
+            assert found.count() < len(counts) / 10
+    assert promising_pairs(pairs, firsts, seconds, counts.total(), len(counts) + 1).count() == len(counts)
+
+
 def test_a_long_session_is_paired_in_blocks(spark):
     """Made-up views: one session of every item, and short ones."""
     views = [("long", f"i{k}") for k in range(60)] + [(f"s{k}", f"i{k % 60}") for k in range(90)] + [(f"s{k}", f"i{(k * 7) % 60}") for k in range(90)]
