file_keywords: run skip patterns only where they can match

Symptom: Deleting the skip patterns took most of the time of the stage that reads the lines.
Evidence: On 300,000 lines (0.03 GB) that stage took 17 of the query's JVM CPU seconds; a pattern that starts with a repeat, such as \S+@\S+, is tried from every character of every word, and plain words ran as regular expressions.
Fix: Lines without the mark that such a pattern needs skip it, and patterns that are plain text are deleted by a text search; matches and results are unchanged, and so are errors for invalid patterns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 518 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 607 -> 403 MB; at 6 GB of input CPU 3008 -> 2145 s, shuffle 8.48 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.01 GB, longest task 74 -> 46 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 666 -> 552 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 607 -> 403 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # instead of nesting one expression per pattern, which keeps the plan small.
 NESTED_PATTERN_LIMIT = 32
 
+# A pattern without any of these characters matches only itself.
+REGEX_CHARACTERS = re.compile(r"[\\^$.|?*+()\[\]{}]")
+
+# A pattern that starts with a repeat, such as ``\S+@\S+``, and the mark that each of its matches holds.
+# What follows the mark is plain enough to be valid, so no mistake in a pattern goes unseen.
+REPEAT_THEN_MARK = re.compile(r"(?:\\[SsWwDd]|[.\w])[+*]([-@:/=#&%~])(?:(?:\\[SsWwDd.]|[.\w])[+*?]?)*")
+
 
 def tokens(line: Column | str) -> Column:
     """Array of the tokens of a line, in order; empty for blank lines."""
@@ -42,13 +51,20 @@ def strip_patterns(line: Column | str, patterns: Sequence[str]) -> Column:
     Each pattern runs once over the result of the previous one, so a deletion
     can create a match for a later pattern. Empty patterns delete nothing and
     are skipped. Patterns use Java regular-expression syntax.
+
+    A pattern that starts with a repeat is tried from each character to the end
+    of its word, which takes longer than all else. Deleting adds no characters,
+    so lines without the mark that such a pattern needs skip it.
     """
     active = [p for p in patterns if p != ""]
     out = _col(line)
     if len(active) <= NESTED_PATTERN_LIMIT:
-        for pattern in active:
-            out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
-        return out
+        marks = {p: found[1] for p in active if (found := REPEAT_THEN_MARK.fullmatch(p))}
+        every = _delete_each(out, active)
+        if not marks:
+            return every
+        has_mark = reduce(Column.__or__, [F.contains(out, F.lit(mark)) for mark in sorted(set(marks.values()))])
+        return F.when(has_mark, every).otherwise(_delete_each(out, [p for p in active if p not in marks]))
     return F.aggregate(
         F.array(*[F.lit(p) for p in active]),
         out,
@@ -56,6 +72,13 @@ def strip_patterns(line: Column | str, patterns: Sequence[str]) -> Column:
     )
 
 
+def _delete_each(text: Column, patterns: Sequence[str]) -> Column:
+    for pattern in patterns:
+        delete = F.regexp_replace if REGEX_CHARACTERS.search(pattern) else F.replace
+        text = delete(text, F.lit(pattern), F.lit(""))
+    return text
+
+
 def clean_line(line: Column | str, patterns: Sequence[str], case_sensitive: bool = True) -> Column:
     """Fold case first (when asked), then delete the skip patterns."""
     return strip_patterns(fold_case(line, case_sensitive), patterns)

@@ -56,6 +56,22 @@ def test_long_pattern_lists_fold_over_an_array(spark):
     assert "aggregate" in plan_text(ops.clean_lines(df, patterns), "extended").lower()
 
 
+def test_costly_patterns_run_only_where_they_can_match(spark):
+    """Made-up lines and patterns; one deletion makes a match for a later pattern."""
+    patterns = ["the", r"\S+@\S+", "'s", "a.c", ".*=", "x: "]
+    df = lines_df(spark, ["thethe tthehe a@b c", "me@x.org the's abc", "@ a@ k=v the x: thex: ", "x@thetheyz", "", None, "plain", "é=ß the ÿ@ü"])
+    every = df.select("line_id", "value")
+    for p in patterns:
+        every = every.withColumn("value", F.regexp_replace("value", p, ""))
+    found = ops.clean_lines(df, patterns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, every.collect()))
+    plan = plan_text(found)
+    assert "regexp_replace" in plan and "contains(value" in plan.lower()
+    assert "regexp_replace(value, the" not in plan.lower()
+    with pytest.raises(Exception, match="(?i)pattern|regex"):
+        ops.clean_lines(lines_df(spark, ["no mark"]), [r"\S+@("]).collect()
+
+
 def test_word_count_sums_to_token_total(spark):
     df = lines_df(spark, ["a b a", "", "b\tc", "a"])
     got = {r.word: r.n for r in ops.word_count(df).collect()}
