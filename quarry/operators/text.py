file_keywords: look words up in a hash table instead of sorting them all

Symptom: Joining each file's words with the number of files that hold them was the second most costly stage.
Evidence: On 300,000 lines (0.03 GB) the stage took 10 JVM CPU seconds, mostly for sorting 2,527,261 words of files by word to meet 75,000 totals.
Fix: The totals are stored and each task hashes its share of them, one row for each distinct word; with more than 500,000 words for each shuffle partition the join sorts as before, since a sort can spill.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 518 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 607 -> 403 MB; at 6 GB of input CPU 3008 -> 2145 s, shuffle 8.48 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.01 GB, longest task 74 -> 46 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 666 -> 552 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 607 -> 403 MB.

@@ -107,18 +107,24 @@ def line_counts_by_file(lines: DataFrame, path: str = "path", column: str = "val
     )
 
 
-def file_keywords(lines: DataFrame, patterns: Sequence[str], most: int = 10) -> DataFrame:
+def file_keywords(lines: DataFrame, patterns: Sequence[str], most: int = 10, hashed: int = 500_000) -> DataFrame:
     """``path, rank, word, n, score``: words frequent in a file and rare in the others.
 
     The score is ``n * ln(files / files with the word)``, rounded to 6 decimals;
     ties go to the lesser word, and words of every file are left out. Lines are
     cleaned once: the counts per file are stored, then read for both factors.
+
+    Each task looks up its words in a hash table, which has a row for each word,
+    instead of sorting the words of all files. With more than ``hashed`` words for
+    each shuffle partition it sorts them, as a sort can spill.
     """
     cleaned = lines.select("path", tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
     words = cleaned.select("path", F.explode_outer("_tokens").alias("word")).where(F.col("word").isNotNull())
     counts = store(count_words(words, by=["path"]), "file_words")
     files = lines.select("path").distinct().count()
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files_with"))
+    spread = store(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files_with")), "word_files")
+    if spread.count() <= hashed * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        spread = spread.hint("shuffle_hash")
     score = F.round(F.col("n") * F.log(F.lit(files) / F.col("files_with")), 6)
     order = Window.partitionBy("path").orderBy(F.desc("score"), "word")
     return (

@@ -7,8 +7,10 @@ from statistics import fmean
 import pytest
 
 from quarry.functions.text import tokens
+from quarry.operators import text as ops
 from quarry.plans import progress, text, weather
 from quarry.session import read_table
+from tests.helpers import plan_text
 
 
 def test_file_keywords(spark, sf001):
@@ -24,6 +26,15 @@ def test_file_keywords(spark, sf001):
     assert {(r.path, r.rank): (r.word, r.n, r.score) for r in text.file_keywords(spark, sf001).collect()} == want
 
 
+def test_many_words_are_sorted_and_fewer_are_hashed(spark):
+    """Made-up lines; a null line and a file without words are among them."""
+    lines = spark.createDataFrame([("a", "x x y z"), ("b", "x y y"), ("b", None), ("c", " "), ("d", "x w w w")], "path string, value string")
+    few, many = ops.file_keywords(lines, []), ops.file_keywords(lines, [], hashed=0)
+    assert "ShuffledHashJoin" in plan_text(few) and "ShuffledHashJoin" not in plan_text(many)
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert [r.word for r in few.where("path = 'd'").orderBy("rank").collect()] == ["w", "x"]
+
+
 def test_delay_alarms(spark, sf001):
     batches = defaultdict(dict)
     for r in read_table(spark, sf001, "progress_log").collect():
