word_collocations: count each pair of words as one text

Symptom: Counting the pairs is the only large shuffle left, and it carried both words of a pair in columns of their own.
Evidence: On 300,000 lines (0.03 GB) 118 of the query's 130 MB of shuffle were written to count 3,702,974 partial rows.
Fix: A pair is counted as its two words with a space between them and split after counting; words never hold a space, so results are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 583 s, shuffle 2.14 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.69 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2583 -> 2198 s, shuffle 10.04 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.74 GB, longest task 72 -> 56 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 631 -> 597 s, shuffle 2.14 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.69 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -146,9 +146,11 @@ def word_collocations(lines: DataFrame, patterns: Sequence[str], most: int = 100
     """
     words = F.col("_tokens")
     cleaned = lines.select(tokens(clean_line(F.col("value"), patterns, False)).alias("_tokens"))
-    after = F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, at: F.struct(F.get(words, at).alias("first_word"), word.alias("second_word")))
-    pairs = cleaned.select(F.explode_outer(after).alias("pair")).where(F.col("pair").isNotNull()).select("pair.*")
-    pairs = store(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    after = F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, at: F.concat_ws(" ", F.get(words, at), word))
+    pairs = cleaned.select(F.explode_outer(after).alias("pair")).where(F.col("pair").isNotNull())
+    # Counted as one text, a pair takes less room in the shuffle; words hold no spaces, so it comes apart as it was.
+    first, second = (F.substring_index("pair", " ", k).alias(name) for k, name in ((1, "first_word"), (-1, "second_word")))
+    pairs = store(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).select(first, second, "n"), "word_pairs")
     firsts = store(pairs.groupBy("first_word").agg(F.sum("n").alias("row")), "first_words")
     seconds = store(pairs.groupBy("second_word").agg(F.sum("n").alias("column")), "second_words")
     total = firsts.agg(F.sum("row")).first()[0] or 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_line, tokens
 from quarry.operators.sessions import also_viewed
-from quarry.operators.text import promising_pairs, score_pairs
+from quarry.operators.text import promising_pairs, score_pairs, word_collocations
 from quarry.plans import cells, streams, text
 from quarry.session import read_table
 from quarry.sinks.cell_grid import cells_of_time, cells_of_writer, write_cell_grid
@@ -105,6 +105,13 @@ def test_collocations(spark, sf0001):
         assert r.n == exact[r.first_word, r.second_word][3] and r.score == pytest.approx(-exact[r.first_word, r.second_word][0], abs=2e-3)
 
 
+def test_pairs_of_unusual_words_come_apart_as_they_were(spark):
+    """Made-up lines; no-break spaces and vertical tabs are parts of words, and some lines have no pair."""
+    lines = spark.createDataFrame([("a\u00a0b c",), ("a\u00a0b  c\td\x0be",), ("x",), ("",), (None,), ("y z",)], "value string")
+    assert {(r.first_word, r.second_word): r.n for r in word_collocations(lines, []).collect()} == {("a\u00a0b", "c"): 2, ("c", "d\x0be"): 1, ("y", "z"): 1}
+    assert word_collocations(lines.where("value = 'x'"), []).count() == 0
+
+
 def test_few_pairs_are_joined_to_the_totals_of_all_words(spark):
     """Made-up text: many chance pairs of frequent and rare words, and some fixed expressions."""
     draw = random.Random(3)
